@@ -91,5 +91,8 @@ def label_code(label: Column) -> Column:
 
 
 def label_name(code: Column) -> Column:
-    """Inverse of :func:`label_code`."""
-    return F.element_at(F.array(*[F.lit(x) for x in LABELS]), code.cast("int") + 1)
+    """Inverse of :func:`label_code`; null stays null."""
+    expr = F.lit(None).cast("string")
+    for i, name in enumerate(LABELS):
+        expr = F.when(code == F.lit(i), F.lit(name)).otherwise(expr)
+    return expr
