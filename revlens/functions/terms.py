@@ -2,17 +2,21 @@
 
 Text is lower-cased, decomposed compatibly (NFKD, through the ICU library
 that ships with Spark) and stripped of combining marks; tokens are maximal
-runs of two or more word characters (letters, digits, underscore).
+runs of two or more word characters (letters, digits, underscore). Bigrams
+are consecutive token pairs joined by one space.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import combining_class
 
 TOKEN = r"([\p{L}\p{N}_]{2,})"
+# On tokens joined by single spaces, each token starts a match whose
+# lookahead captures it together with the following token.
+PAIR = r"(?=(\S+ \S+))\S+"
 
 
 def compat_fold(col: Column) -> Column:
@@ -20,7 +24,7 @@ def compat_fold(col: Column) -> Column:
     lowered = F.lower(F.coalesce(col, F.lit("")))
     nfkd = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
                            lowered, F.lit(True))
-    return F.regexp_replace(nfkd, f"[{combining_class()}]", "")
+    return F.regexp_replace(nfkd, combining_class(), "")
 
 
 def tokens(col: Column) -> Column:
@@ -28,31 +32,25 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(compat_fold(col), F.lit(TOKEN), 1)
 
 
-def unigrams_and_bigrams(toks: Column) -> Column:
-    """The tokens followed by every consecutive pair joined by one space."""
-    pairs = F.zip_with(toks, F.slice(toks, 2, F.greatest(F.size(toks), F.lit(1))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(toks, F.filter(pairs, lambda x: x.isNotNull()))
+def bigrams(toks: Column) -> Column:
+    return F.regexp_extract_all(F.array_join(toks, " "), F.lit(PAIR), 1)
 
 
-def term_counts(terms: Column) -> Column:
-    """array<struct<term, tf>> with one entry per distinct term, computed inside the row.
+def terms(col: Column) -> Column:
+    """Unigrams followed by bigrams, with repeats, as a TF-IDF vectoriser counts them."""
+    toks = tokens(col)
+    return F.concat(toks, bigrams(toks))
 
-    Sorting the terms and measuring runs avoids a shuffle by review.
+
+def term_counts(df: DataFrame, key: str, text: Column, carry: list[str] = (), keep_empty: bool = False) -> DataFrame:
+    """(key, carry..., term, tf): one row per distinct term of each text.
+
+    Rows are moved by ``key`` once; the count per term and any later
+    aggregate per key then run where the rows already are. With
+    ``keep_empty`` a text without terms keeps one row with null term and tf.
     """
-    s = F.array_sort(terms)
-    n = F.size(s)
-    starts = F.when(n == 0, F.array().cast("array<int>")).otherwise(
-        F.filter(F.sequence(F.lit(0), n - 1),
-                 lambda i: F.when(i == 0, F.lit(True)).otherwise(s[i] != s[i - 1])))
-    return F.transform(
-        starts,
-        lambda st, j: F.struct(
-            s[st].alias("term"),
-            (F.coalesce(F.try_element_at(starts, j + 2), n) - st).cast("int").alias("tf"),
-        ),
-    )
-
-
-def text_term_counts(col: Column) -> Column:
-    return term_counts(unigrams_and_bigrams(tokens(col)))
+    carry = list(carry)
+    exploded = df.select(key, *carry, F.explode_outer(terms(text)).alias("term")) if keep_empty else \
+        df.select(key, *carry, F.explode(terms(text)).alias("term"))
+    counted = exploded.repartition(key).groupBy(key, *carry, "term").agg(F.count("term").alias("tf"))
+    return counted.withColumn("tf", F.when(F.col("term").isNotNull(), F.col("tf").cast("int")))

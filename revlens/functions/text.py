@@ -66,8 +66,14 @@ def accent_fold_table() -> tuple[str, str]:
 
 @functools.lru_cache(maxsize=None)
 def combining_class() -> str:
-    """Regex class contents for characters with a non-zero canonical combining class."""
-    return _java_class([cp for cp in range(0x110000) if unicodedata.combining(chr(cp))])
+    """Regex class for characters with a non-zero canonical combining class.
+
+    All of them are marks, so the class is written as marks minus the marks
+    of class zero: text without marks is rejected by a fast category test.
+    """
+    zero = [cp for cp in range(0x110000)
+            if unicodedata.category(chr(cp)).startswith("M") and not unicodedata.combining(chr(cp))]
+    return f"[\\p{{M}}&&[^{_java_class(zero)}]]"
 
 
 def strip_unicode(col: Column) -> Column:
