@@ -144,10 +144,14 @@ def exclamation_count(col: Column) -> Column:
 
 
 def uppercase_ratio(col: Column) -> Column:
-    """Upper-case letters over all letters; 0.0 without letters."""
+    """Upper-case letters over all letters; 0.0 without letters.
+
+    Letters are counted as the length left after deleting everything else,
+    which avoids building an array of matches.
+    """
     t = F.coalesce(col, F.lit(""))
-    letters = F.regexp_count(t, F.lit(r"\p{L}"))
-    upper = F.regexp_count(t, F.lit(r"\p{Lu}"))
+    letters = F.length(F.regexp_replace(t, r"[^\p{L}]+", ""))
+    upper = F.length(F.regexp_replace(t, r"[^\p{Lu}]+", ""))
     return F.when(letters > 0, upper / letters).otherwise(F.lit(0.0)).cast("double")
 
 

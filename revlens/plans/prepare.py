@@ -118,9 +118,26 @@ def preprocess_and_split(spark: SparkSession, data_dir: str, cleaner: str = "bas
     return table
 
 
+_SPLITS: dict = {}
+
+
 def split_table(spark: SparkSession, data_dir: str, cleaner: str = "basic") -> DataFrame:
-    """The written output of :func:`preprocess_and_split`, with the review time."""
-    return preprocess_and_split(spark, data_dir, cleaner)
+    """The written output of :func:`preprocess_and_split`, with the review time.
+
+    Later stages of the same application read the table written the first
+    time instead of preparing it again.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cleaner)
+    path = _SPLITS.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:  # the folder was removed: prepare it again
+            _SPLITS.pop(key, None)
+    out = work_path(spark, f"split-{cleaner}")
+    table = preprocess_and_split(spark, data_dir, cleaner, out=out)
+    _SPLITS[key] = f"{out}/table"
+    return table
 
 
 def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
