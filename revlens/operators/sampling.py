@@ -42,7 +42,7 @@ def split_quotas(sizes: dict, test_size: float = 0.2, order=LABELS) -> dict:
     n = sum(sizes.values())
     target = int(-(-(frac * n) // 1))
     base = {g: int((frac * c) // 1) for g, c in sizes.items()}
-    rank_of = {g: (order.index(g) if g in order else len(order), str(g)) for g in sizes}
+    rank_of = {g: ((order.index(g), 0) if g in order else (len(order), g)) for g in sizes}
     rest = sorted(sizes, key=lambda g: (-(frac * sizes[g] - base[g]), rank_of[g]))
     missing = target - sum(base.values())
     for g in rest[:max(missing, 0)]:

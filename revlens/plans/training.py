@@ -188,3 +188,82 @@ def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
     vectors = md.word_vectors(md.fit_word2vec(docs.filter(F.col("split") == "train"))).persist()
     return md.mean_word_vectors(docs, vectors)
+
+
+# ---------------------------------------------------------------- word vectors + SMOTE
+
+def _w2v_predictions(docs: DataFrame, fit_rows, score_rows, C: float = 1.0, seed: int = md.SEED,
+                     out: str | None = None):
+    from revlens.operators.neighbors import smote
+
+    train = docs.filter(fit_rows)
+    w2v = md.fit_word2vec(train, seed=seed)
+    vectors = md.word_vectors(w2v).persist()
+    emb = md.mean_word_vectors(docs, vectors).join(docs.select("review_id", "label", "_fit", "_score"), "review_id")
+    emb = emb.persist()
+    train_emb = emb.filter("_fit").select(F.col("review_id").alias("vec_id"), "label", "embedding")
+    before = {r["label"]: r["count"] for r in train_emb.groupBy("label").count().collect()}
+    grown = smote(train_emb, seed=seed).persist()
+    after = {r["label"]: r["count"] for r in grown.groupBy("label").count().collect()}
+    from pyspark.ml.functions import array_to_vector
+    data = md.with_label_index(grown).select(array_to_vector("embedding").alias("features"), "label_idx")
+    model = md.fit_logistic(data, None, C, 1000)
+    test = emb.filter("_score").select("review_id", "label", array_to_vector("embedding").alias("features"))
+    preds = md.predict_logistic(model, test)
+    if out is not None:
+        w2v.write().overwrite().save(f"{out}/word2vec")
+        model.write().overwrite().save(f"{out}/model")
+    return preds, before, after
+
+
+def train_w2v_lr(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = md.SEED) -> DataFrame:
+    """Mean word vectors, SMOTE on train rows only, logistic regression; test predictions."""
+    out = out or work_path(spark, "w2v_lr")
+    started = dt.datetime.now(dt.timezone.utc)
+    docs = _docs(spark, data_dir).withColumn("_fit", F.col("split") == "train") \
+                                 .withColumn("_score", F.col("split") == "test")
+    preds, before, after = _w2v_predictions(docs, F.col("_fit"), F.col("_score"), seed=seed, out=out)
+    table = prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions")
+    _record_run(spark, out, "w2v_lr", ev.metrics_row(table), sum(after.values()), started, "smote", True,
+                extra={"before": before, "after": after})
+    return table
+
+
+# ---------------------------------------------------------------- comparison
+
+def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS, out: str | None = None,
+                      seed: int = md.SEED) -> DataFrame:
+    """Train each chosen model on train rows, evaluate on test rows, keep the best.
+
+    Writes every model's predictions, run record and confusion matrix under
+    ``out``; the best model's folder is recorded in ``{out}/serving``.
+    """
+    out = out or work_path(spark, "compare")
+    trainers = {"tfidf_lr": train_tfidf_lr, "tfidf_svm": train_tfidf_svm, "tfidf_gbt": train_tfidf_gbt,
+                "w2v_lr": train_w2v_lr}
+    rows = []
+    for name in models:
+        if name not in trainers:
+            continue
+        try:
+            preds = trainers[name](spark, data_dir, out=f"{out}/{name}")
+            metrics = ev.metrics_row(preds)
+            ev.confusion_matrix(preds).write.mode("overwrite").parquet(f"{out}/{name}/confusion")
+            cv = (None, None)
+            if name in TFIDF_MODELS:
+                folds = cross_validate(spark, data_dir, name).first()
+                cv = (folds["cv_mean"], folds["cv_std"])
+            rows.append((name, metrics, cv))
+        except Exception as exc:  # a failing model is left out of the comparison
+            print(f"model {name} failed: {type(exc).__name__}: {exc}")
+    if not rows:
+        raise RuntimeError("every model failed to train")
+    best = max(range(len(rows)), key=lambda i: (rows[i][1]["f1_weighted"], -i))
+    spark.createDataFrame([(rows[best][0], f"{out}/{rows[best][0]}")], "model_name STRING, path STRING") \
+         .write.mode("overwrite").parquet(f"{out}/serving")
+    result = [(name, m["accuracy"], m["f1_weighted"], m["f1_macro"], m.get("f1_negatif"), m.get("f1_neutre"),
+               m.get("f1_positif"), m.get("f1_spam"), cv[0], cv[1], i == best)
+              for i, (name, m, cv) in enumerate(rows)]
+    return spark.createDataFrame(result, "model_name STRING, accuracy DOUBLE, f1_weighted DOUBLE, f1_macro DOUBLE, "
+                                         "f1_negatif DOUBLE, f1_neutre DOUBLE, f1_positif DOUBLE, f1_spam DOUBLE, "
+                                         "cv_f1_mean DOUBLE, cv_f1_std DOUBLE, is_best BOOLEAN")
