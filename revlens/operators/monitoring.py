@@ -200,17 +200,19 @@ def _sum_arrays(col: str, width: int) -> Column:
     return F.array(*[F.sum(F.col(col)[i]).cast("long") for i in range(width)])
 
 
-def windowed_quantiles(events: DataFrame, ts: Column, series: Column | None, value: Column, bounds,
-                       quantiles: dict, inf_value: float, window_seconds: int = 300,
-                       with_all: bool = False) -> DataFrame:
-    """Bucketed quantiles per sliding window and series (plus an ``all`` series)."""
+def quantiles_from_slots(slots: DataFrame, bounds, quantiles: dict, inf_value: float,
+                         window_seconds: int = 300, with_all: bool = False) -> DataFrame:
+    """Bucketed quantiles per sliding window and series from 15-second slot histograms.
+
+    ``slots`` has ``_slot`` (epoch microseconds), ``series`` and ``_counts``
+    (non-cumulative bucket counts, +Inf last); ``with_all`` adds a series
+    summing every other one.
+    """
     width = len(bounds) + 1
-    s = series if series is not None else F.lit(None).cast("string")
-    slots = _slot_histograms(events, ts, s, value, bounds)
     if with_all:
         overall = slots.groupBy("_slot").agg(_sum_arrays("_counts", width).alias("_counts")) \
                        .withColumn("series", F.lit(ALL_SERIES)).select("_slot", "series", "_counts")
-        slots = slots.unionByName(overall)
+        slots = slots.select("_slot", "series", "_counts").unionByName(overall)
     windows = spread_to_windows(slots, window_seconds)
     agg = windows.groupBy("_wstart", "series").agg(_sum_arrays("_counts", width).alias("_counts"))
     n = F.aggregate(F.col("_counts"), F.lit(0).cast("long"), lambda a, x: a + x)
@@ -220,6 +222,19 @@ def windowed_quantiles(events: DataFrame, ts: Column, series: Column | None, val
     return agg.select(*cols).filter(F.col("observations") > 0)
 
 
+def windowed_quantiles(events: DataFrame, ts: Column, series: Column | None, value: Column, bounds,
+                       quantiles: dict, inf_value: float, window_seconds: int = 300,
+                       with_all: bool = False) -> DataFrame:
+    """Bucketed quantiles per sliding window and series (plus an ``all`` series)."""
+    s = series if series is not None else F.lit(None).cast("string")
+    slots = _slot_histograms(events, ts, s, value, bounds)
+    return quantiles_from_slots(slots, bounds, quantiles, inf_value, window_seconds, with_all)
+
+
+LATENCY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+CONFIDENCE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
 def latency_quantiles(requests: DataFrame, window_seconds: int = 300) -> DataFrame:
     obs = latency_observations(requests.select("request_id", "ts", "endpoint", "duration"))
     out = windowed_quantiles(obs, F.col("ts"), F.col("endpoint"), F.col("duration"), LATENCY_BOUNDS,
