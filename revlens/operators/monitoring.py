@@ -173,21 +173,23 @@ def bucket_quantile(counts: Column, bounds, q: float, inf_value: float) -> Colum
 
     r = q * n; the first bucket whose cumulative count reaches r gives
     lower + (upper - lower) * (r - below) / count; lower is 0 for the first
-    bucket, and the +Inf bucket answers ``inf_value``.
+    bucket, and the +Inf bucket answers ``inf_value``. Written as one CASE
+    over running sums of the bucket counts, so it compiles to plain code.
     """
-    bounds_arr = F.array(*[F.lit(float(b)) for b in bounds])
-    n = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
-    cum = F.transform(counts, lambda x, i: F.aggregate(F.slice(counts, 1, i + 1), F.lit(0).cast("long"),
-                                                       lambda a, y: a + y))
+    width = len(bounds) + 1
+    c = [counts[i] for i in range(width)]
+    cum = [c[0]]
+    for i in range(1, width):
+        cum.append(cum[-1] + c[i])
+    n = cum[-1]
     r = F.lit(float(q)) * n
-    idx = F.array_position(F.transform(cum, lambda c: c >= r), True)
-    upper = F.try_element_at(bounds_arr, idx.cast("int"))
-    lower = F.when(idx == 1, F.lit(0.0)).otherwise(F.try_element_at(bounds_arr, (idx - 1).cast("int")))
-    below = F.when(idx == 1, F.lit(0)).otherwise(F.try_element_at(cum, (idx - 1).cast("int")))
-    in_bucket = F.try_element_at(counts, idx.cast("int"))
-    value = lower + (upper - lower) * (r - below) / in_bucket
-    return F.when(n <= 0, F.lit(None).cast("double")).when(idx == len(bounds) + 1, F.lit(float(inf_value))) \
-            .otherwise(value.cast("double"))
+    expr = F.when(n <= 0, F.lit(None).cast("double"))
+    for i in range(len(bounds)):
+        lower = F.lit(0.0) if i == 0 else F.lit(float(bounds[i - 1]))
+        below = F.lit(0) if i == 0 else cum[i - 1]
+        upper = F.lit(float(bounds[i]))
+        expr = expr.when(cum[i] >= r, lower + (upper - lower) * (r - below) / c[i])
+    return expr.otherwise(F.lit(float(inf_value))).cast("double")
 
 
 def _slot_histograms(events: DataFrame, ts: Column, series: Column, value: Column, bounds) -> DataFrame:

@@ -112,7 +112,7 @@ def class_weights(spark: SparkSession, data_dir: str, all_classes: bool = False)
 
 
 def preprocess_and_split(spark: SparkSession, data_dir: str, cleaner: str = "basic") -> DataFrame:
-    return prepare.preprocess_and_split(spark, data_dir, cleaner).select(*prepare.SPLIT_COLUMNS)
+    return prepare.split_table(spark, data_dir, cleaner).select(*prepare.SPLIT_COLUMNS)
 
 
 def prepare_labelled_reviews(spark: SparkSession, data_dir: str, max_samples: int | None = None) -> DataFrame:
