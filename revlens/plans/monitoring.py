@@ -121,3 +121,60 @@ def ingest_feedback(spark: SparkSession, data_dir: str, store: str | None = None
     new.unpersist()
     prepared.unpersist()
     return spark.read.parquet(table)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some of these jobs return; the tests compare the jobs with them.
+REQUEST_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, endpoint, method, status_code FROM api_requests)
+SELECT endpoint, method, status_code, count(*) AS requests FROM r GROUP BY endpoint, method, status_code
+UNION ALL
+SELECT NULL, NULL, NULL, count(*) FROM r
+"""
+
+ERROR_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, error_type FROM api_requests)
+SELECT error_type, count(*) AS errors FROM r WHERE error_type IS NOT NULL GROUP BY error_type
+UNION ALL
+SELECT NULL, count(*) FILTER (WHERE error_type IS NOT NULL) FROM r
+"""
+
+PREDICTION_COUNTS_SQL = """
+SELECT label, count(*) AS predictions, count(*) FILTER (WHERE confidence < 0.6) AS low_confidence
+FROM api_predictions GROUP BY label
+UNION ALL
+SELECT NULL, count(*), count(*) FILTER (WHERE confidence < 0.6) FROM api_predictions
+"""
+
+ENCODE_LABELS_SQL = """
+SELECT correct,
+       CASE correct WHEN 'NEGATIF' THEN 0 WHEN 'NEUTRE' THEN 1 WHEN 'POSITIF' THEN 2 WHEN 'SPAM' THEN 3 END AS label_code,
+       CASE WHEN correct IN ('NEGATIF', 'NEUTRE', 'POSITIF', 'SPAM') THEN correct END AS decoded
+FROM (SELECT DISTINCT correct FROM review_feedback)
+"""
+
+FEEDBACK_CONFUSION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM review_feedback)
+SELECT predicted,
+       CASE WHEN correct IN ('NEGATIF', 'NEUTRE', 'POSITIF', 'SPAM') THEN correct ELSE 'unknown' END AS corrected,
+       count(*) AS submissions,
+       coalesce(predicted = CASE WHEN correct IN ('NEGATIF', 'NEUTRE', 'POSITIF', 'SPAM') THEN correct
+                                 ELSE 'unknown' END, false) AS agrees
+FROM s GROUP BY 1, 2
+"""
+
+SERVED_MODEL_COMPARISON_SQL = """
+WITH r AS (SELECT DISTINCT request_id, duration FROM api_requests),
+     per AS (SELECT model_name, request_id FROM api_predictions GROUP BY model_name, request_id),
+     lat AS (SELECT per.model_name, avg(r.duration) AS mean_latency
+             FROM per LEFT JOIN r USING (request_id) GROUP BY per.model_name)
+SELECT p.model_name, count(*) AS predictions, count(DISTINCT p.request_id) AS requests,
+       avg(CASE WHEN label = 'NEGATIF' THEN 1.0 ELSE 0.0 END) AS share_negatif,
+       avg(CASE WHEN label = 'NEUTRE' THEN 1.0 ELSE 0.0 END) AS share_neutre,
+       avg(CASE WHEN label = 'POSITIF' THEN 1.0 ELSE 0.0 END) AS share_positif,
+       avg(CASE WHEN label = 'SPAM' THEN 1.0 ELSE 0.0 END) AS share_spam,
+       avg(confidence) AS mean_confidence,
+       avg(CASE WHEN confidence < 0.6 THEN 1.0 ELSE 0.0 END) AS low_confidence_share,
+       any_value(lat.mean_latency) AS mean_latency
+FROM api_predictions p JOIN lat USING (model_name) GROUP BY p.model_name
+"""

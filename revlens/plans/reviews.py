@@ -117,3 +117,13 @@ def preprocess_and_split(spark: SparkSession, data_dir: str, cleaner: str = "bas
 
 def prepare_labelled_reviews(spark: SparkSession, data_dir: str, max_samples: int | None = None) -> DataFrame:
     return prepare.prepare_labelled_reviews(spark, data_dir, max_samples).select(*prepare.LABELLED_COLUMNS)
+
+
+# Reference SQL (DuckDB): valid reviews per integer rating.
+RATING_DISTRIBUTION_SQL = """
+WITH d AS (SELECT DISTINCT review_id, text, rating FROM reviews_raw),
+     v AS (SELECT CAST(trunc(rating) AS INTEGER) AS rating FROM d
+           WHERE text IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+             AND trunc(rating) BETWEEN 1 AND 5 AND length(text) >= 10)
+SELECT rating, count(*) AS reviews FROM v GROUP BY rating
+"""

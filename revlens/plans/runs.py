@@ -49,3 +49,26 @@ def promote_best_model(spark: SparkSession, data_dir: str, threshold: float = rn
     out = decisions.select("experiment", "best_f1", "production_f1", "decision",
                            "deployed_run_id", "deployed_model_name")
     return out
+
+
+# Reference SQL (DuckDB) for the leaderboard and the production model.
+RUN_LEADERBOARD_SQL = """
+SELECT * FROM (
+  SELECT experiment,
+         row_number() OVER (PARTITION BY experiment
+                            ORDER BY f1_weighted DESC NULLS LAST, start_time DESC, run_id ASC) AS rank,
+         run_id, coalesce(run_name, model_tag, 'run-' || substr(run_id, 1, 8)) AS model_name,
+         status, f1_weighted, f1_macro, accuracy, has_model
+  FROM training_runs) WHERE rank <= 20
+"""
+
+PRODUCTION_MODEL_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY experiment
+                                              ORDER BY promoted_at DESC, promotion_id DESC) AS r
+                 FROM model_promotions) WHERE r = 1),
+     ex AS (SELECT experiment FROM training_runs UNION SELECT experiment FROM model_promotions)
+SELECT ex.experiment, model_name, run_id, coalesce(f1_weighted, 0.0) AS f1_weighted, f1_macro, accuracy,
+       f1_negatif, f1_neutre, f1_positif, f1_spam, promoted_at
+FROM ex LEFT JOIN cur USING (experiment)
+"""
