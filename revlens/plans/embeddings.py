@@ -19,8 +19,10 @@ def train_embedding_lr(df: DataFrame, C: float = 1.0, max_iter: int = 1000, seed
     """80/20 stratified split by vec_id, oversampling of train only, multinomial
     logistic regression, and per-class probabilities of every test row.
 
-    ``df`` has vec_id, integer label (0..3) and embedding.
+    ``df`` has vec_id, integer label (0..3) and embedding; rows missing
+    either cannot be fitted or scored and are left out.
     """
+    df = df.filter(F.col("label").isNotNull() & F.col("embedding").isNotNull())
     split = flag_first(df, "label", "vec_id", seed, lambda sizes: split_quotas(sizes, 0.2), flag="_test").persist()
     train = split.filter(~F.col("_test")).drop("_test")
     test = split.filter("_test").drop("_test")
