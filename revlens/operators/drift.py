@@ -91,8 +91,10 @@ def drift_columns(baseline: DataFrame, current: DataFrame, key: str = "review_id
                            key, "left")
         return out
 
-    b = wide(baseline, baseline_scored)
-    c = wide(current, current_scored)
+    # Both sides are read several times (distinct checks, counts, melting);
+    # keeping them avoids scoring every text again each time.
+    b = wide(baseline, baseline_scored).persist()
+    c = wide(current, current_scored).persist()
     columns = list(present) if present else ["text_length", "word_count"]
     if baseline_scored is not None:
         distinct = b.agg(F.count_distinct("confidence").alias("conf"),
