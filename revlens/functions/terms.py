@@ -42,15 +42,19 @@ def terms(col: Column) -> Column:
     return F.concat(toks, bigrams(toks))
 
 
-def term_counts(df: DataFrame, key: str, text: Column, carry: list[str] = (), keep_empty: bool = False) -> DataFrame:
+def term_counts(df: DataFrame, key: str, text: Column, carry: list[str] = (), keep_empty: bool = False,
+                by_key: bool = False) -> DataFrame:
     """(key, carry..., term, tf): one row per distinct term of each text.
 
-    Rows are moved by ``key`` once; the count per term and any later
-    aggregate per key then run where the rows already are. With
-    ``keep_empty`` a text without terms keeps one row with null term and tf.
+    Rows are moved by ``key`` once (not at all when ``by_key`` says ``df`` is
+    already partitioned by it); the count per term and any later aggregate
+    per key then run where the rows already are. With ``keep_empty`` a text
+    without terms keeps one row with null term and tf.
     """
     carry = list(carry)
     exploded = df.select(key, *carry, F.explode_outer(terms(text)).alias("term")) if keep_empty else \
         df.select(key, *carry, F.explode(terms(text)).alias("term"))
-    counted = exploded.repartition(key).groupBy(key, *carry, "term").agg(F.count("term").alias("tf"))
+    if not by_key:
+        exploded = exploded.repartition(key)
+    counted = exploded.groupBy(key, *carry, "term").agg(F.count("term").alias("tf"))
     return counted.withColumn("tf", F.when(F.col("term").isNotNull(), F.col("tf").cast("int")))

@@ -212,9 +212,9 @@ def quantiles_from_slots(slots: DataFrame, bounds, quantiles: dict, inf_value: f
     """
     width = len(bounds) + 1
     if with_all:
-        overall = slots.groupBy("_slot").agg(_sum_arrays("_counts", width).alias("_counts")) \
-                       .withColumn("series", F.lit(ALL_SERIES)).select("_slot", "series", "_counts")
-        slots = slots.select("_slot", "series", "_counts").unionByName(overall)
+        # Each slot row also counts towards the overall series.
+        slots = slots.select("_slot", F.explode(F.array(F.col("series"), F.lit(ALL_SERIES))).alias("series"),
+                             "_counts")
     windows = spread_to_windows(slots, window_seconds)
     agg = windows.groupBy("_wstart", "series").agg(_sum_arrays("_counts", width).alias("_counts"))
     n = F.aggregate(F.col("_counts"), F.lit(0).cast("long"), lambda a, x: a + x)

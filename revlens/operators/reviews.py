@@ -50,9 +50,13 @@ def normalize_schema(df: DataFrame) -> DataFrame:
 
 def distinct_reviews(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per review_id: copies of a review are equal in every column,
-    so a distinct over the needed columns keeps exactly one of them."""
+    so a distinct over the needed columns keeps exactly one of them.
+
+    Rows are moved by review_id only, so the result stays partitioned by it
+    and later per-review work (term counts, per-review sums) needs no shuffle.
+    """
     keep = ["review_id"] + [c for c in columns if c != "review_id"]
-    return df.select(*keep).distinct()
+    return df.select(*keep).repartition("review_id").distinct()
 
 
 def valid_review_condition(text: Column, rating_as_int: Column) -> Column:

@@ -60,9 +60,9 @@ def _model_side(model: TermModel) -> DataFrame:
     return F.broadcast(model.terms) if model.n_terms <= BROADCAST_TERMS else model.terms
 
 
-def term_rows(df: DataFrame, key: str, text: Column, carry: list[str] = ()) -> DataFrame:
+def term_rows(df: DataFrame, key: str, text: Column, carry: list[str] = (), by_key: bool = False) -> DataFrame:
     """(key, carry..., term, tf) for every distinct term; texts without terms keep one null row."""
-    return term_counts(df, key, text, carry, keep_empty=True)
+    return term_counts(df, key, text, carry, keep_empty=True, by_key=by_key)
 
 
 def weighted_terms(rows: DataFrame, model: TermModel) -> DataFrame:
@@ -71,9 +71,10 @@ def weighted_terms(rows: DataFrame, model: TermModel) -> DataFrame:
     return joined.withColumn("w", (F.lit(1.0) + F.log(F.col("tf"))) * F.col("idf"))
 
 
-def scores(df: DataFrame, key: str, text: Column, model: TermModel, carry: list[str] = ()) -> DataFrame:
+def scores(df: DataFrame, key: str, text: Column, model: TermModel, carry: list[str] = (),
+           by_key: bool = False) -> DataFrame:
     """Per row of ``df``: key, carry columns and the four class scores s_*."""
-    w = weighted_terms(term_rows(df, key, text, list(carry)), model)
+    w = weighted_terms(term_rows(df, key, text, list(carry), by_key), model)
     agg = w.groupBy(key, *carry).agg(
         F.sum(F.col("w") * F.col("w")).alias("_s2"),
         *[F.sum(F.col("w") * F.col(c)).alias(f"_d{i}") for i, c in enumerate(COEF)])
@@ -97,7 +98,8 @@ def with_probabilities(df: DataFrame) -> DataFrame:
 
 
 def predict(df: DataFrame, model: TermModel, key: str = "review_id", text: str = "text_valid",
-            verified: str | None = "verified", profile: str = "serve", carry: list[str] = ()) -> DataFrame:
+            verified: str | None = "verified", profile: str = "serve", carry: list[str] = (),
+            by_key: bool = False) -> DataFrame:
     """Rule first, then model: key, carry, label, confidence (unrounded), p_*, rule_hit.
 
     A rule hit gives SPAM with probability 1. Without ``verified`` every text
@@ -109,7 +111,7 @@ def predict(df: DataFrame, model: TermModel, key: str = "review_id", text: str =
         hit = rules.is_spam(F.col(text), F.col(verified), profile)
     marked = df.select(key, *carry, F.col(text).alias("_text"), hit.alias("rule_hit"))
     scored = with_probabilities(scores(marked, key, F.when(~F.col("rule_hit"), F.col("_text")), model,
-                                       list(carry) + ["rule_hit"]))
+                                       list(carry) + ["rule_hit"], by_key))
     one_hot = [F.lit(1.0 if l == "SPAM" else 0.0) for l in LABELS]
     return scored.select(
         key, *carry,
@@ -127,25 +129,25 @@ def rounded_prediction(pred: DataFrame, key: str = "review_id", carry: list[str]
                        (F.col("confidence") >= RELIABLE).alias("is_reliable"), "rule_hit")
 
 
-def score_for_drift(df: DataFrame, model: TermModel, key: str = "review_id") -> DataFrame:
+def score_for_drift(df: DataFrame, model: TermModel, key: str = "review_id", by_key: bool = False) -> DataFrame:
     """prediction and unrounded confidence of the model, no rules; fallbacks without a model."""
     col = "text_clean" if "text_clean" in df.columns else "text"
     if not model.usable:
         return df.select(key, F.lit(UNKNOWN).alias("prediction"), F.lit(0.0).alias("confidence"))
     base = df.select(key, F.coalesce(F.col(col), F.lit("")).alias("_t"))
-    scored = with_probabilities(scores(base, key, F.col("_t"), model))
+    scored = with_probabilities(scores(base, key, F.col("_t"), model, by_key=by_key))
     return scored.select(key, F.col("label").alias("prediction"), "confidence")
 
 
 def explain_terms(df: DataFrame, model: TermModel, key: str = "review_id", text: str = "text_valid",
-                  verified: str = "verified", top: int = 5, profile: str = "serve") -> DataFrame:
+                  verified: str = "verified", top: int = 5, profile: str = "serve", by_key: bool = False) -> DataFrame:
     """Top terms pushing the predicted class up (positive) and down (negative).
 
     Contribution = normalised TF-IDF weight times the predicted label's
     coefficient; at most ``top`` per direction, ties by term.
     """
     live = df.filter(~rules.is_spam(F.col(text), F.col(verified), profile)).select(key, F.col(text).alias("_t"))
-    w = weighted_terms(term_rows(live, key, F.col("_t")), model).filter(F.col("idf").isNotNull())
+    w = weighted_terms(term_rows(live, key, F.col("_t"), by_key=by_key), model).filter(F.col("idf").isNotNull())
     per = Window.partitionBy(key)
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(per))
     s = [F.lit(model.intercepts[i]) + F.sum(F.col("w") * F.col(c)).over(per) / norm for i, c in enumerate(COEF)]

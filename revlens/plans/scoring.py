@@ -26,19 +26,20 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_reviews(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Serving rules, then the model, for every review that passes request validation."""
     model = term_model(spark, data_dir, run_id)
-    pred = sc.predict(valid_requests(spark, data_dir), model)
+    # Reviews arrive partitioned by review_id from the de-duplication.
+    pred = sc.predict(valid_requests(spark, data_dir), model, by_key=True)
     return sc.rounded_prediction(pred)
 
 
 def explain_terms(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
-    return sc.explain_terms(valid_requests(spark, data_dir), model)
+    return sc.explain_terms(valid_requests(spark, data_dir), model, by_key=True)
 
 
 def score_for_drift(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
     raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text"])
-    return sc.score_for_drift(raw, model)
+    return sc.score_for_drift(raw, model, by_key=True)
 
 
 def score_batch_requests(spark: SparkSession, data_dir: str, run_id: str | None = None,
