@@ -33,3 +33,27 @@ def test_request_stream_restart(spark, sf001):
 
 def _files(path):
     return [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
+
+
+def test_score_stream_restart_without_duplicates(spark, sf001):
+    from revlens.operators import scoring as sc
+    from revlens.plans import scoring as plans
+
+    raw = spark.read.parquet(os.path.join(sf001, "reviews_raw.parquet"))
+    folder = tempfile.mkdtemp(prefix="score-src-")
+    out = tempfile.mkdtemp(prefix="score-out-")
+    first = raw.filter(F.col("review_id") % 2 == 0)
+    # The second delivery repeats part of the first one.
+    second = raw.filter((F.col("review_id") % 2 == 1) | (F.col("review_id") % 3 == 0))
+    model = sc.load_term_model(spark.read.parquet(os.path.join(sf001, "model_terms.parquet")))
+    first.coalesce(1).write.parquet(f"{folder}/p1")
+    os.rename(_files(f"{folder}/p1")[0], f"{folder}/reviews_raw.parquet.1")
+    jobs.run_score_reviews(spark, folder, model, out)
+    second.coalesce(1).write.parquet(f"{folder}/p2")
+    os.rename(_files(f"{folder}/p2")[0], f"{folder}/reviews_raw.parquet.2")
+    jobs.run_score_reviews(spark, folder, model, out)
+    got = jobs.scored_reviews(spark, out)
+    assert got.count() == got.select("review_id").distinct().count() == raw.select("review_id").distinct().count()
+    batch = plans.predict_reviews(spark, sf001).select("review_id", "label", "confidence")
+    scored = got.filter(F.col("status") == "scored").select("review_id", "label", "confidence")
+    assert sorted(scored.collect()) == sorted(batch.collect())
