@@ -174,10 +174,10 @@ def cdf_points(counts: DataFrame, blocks: int = CDF_BLOCKS) -> DataFrame:
     return out
 
 
-def cdf_statistics(values: DataFrame) -> DataFrame:
+def cdf_statistics(values: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per column: n_b, n_c, distinct, std_b, Wasserstein area and KS distance."""
     profile = column_profile(values)
-    pts = cdf_points(value_counts(values)).join(F.broadcast(profile.select("column", "n_b", "n_c")), "column")
+    pts = cdf_points(counts if counts is not None else value_counts(values)).join(F.broadcast(profile.select("column", "n_b", "n_c")), "column")
     fb = F.col("cb") / F.col("n_b")
     fc = F.col("cc") / F.col("n_c")
     gap = F.abs(fb - fc)
@@ -186,9 +186,9 @@ def cdf_statistics(values: DataFrame) -> DataFrame:
     return profile.join(agg, "column", "left")
 
 
-def share_statistics(values: DataFrame) -> DataFrame:
+def share_statistics(values: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per column and value: baseline and current counts with side totals."""
-    counts = value_counts(values)
+    counts = counts if counts is not None else value_counts(values)
     totals = counts.groupBy("column").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
     return counts.join(F.broadcast(totals), "column")
 
@@ -203,12 +203,14 @@ def _test_kind(n_b: int, distinct: int) -> str:
 
 def column_tests(values: DataFrame) -> list[dict]:
     """One result per compared column from the test that qualifies for it."""
-    cdf = {r["column"]: r.asDict() for r in cdf_statistics(values).collect()}
+    counts = value_counts(values).persist()  # read by both statistics
+    cdf = {r["column"]: r.asDict() for r in cdf_statistics(values, counts).collect()}
     few_cols = [c for c, r in cdf.items() if r["distinct"] <= FEW_VALUES]
     shares: dict[str, list] = {}
     if few_cols:
-        for r in share_statistics(values.filter(F.col("column").isin(few_cols))).collect():
+        for r in share_statistics(values, counts.filter(F.col("column").isin(few_cols))).collect():
             shares.setdefault(r["column"], []).append(r.asDict())
+    counts.unpersist()
     results = []
     for col, r in sorted(cdf.items()):
         kind = _test_kind(r["n_b"], r["distinct"])

@@ -50,8 +50,9 @@ def served_label_drift(spark: SparkSession, data_dir: str, cutoff: str = SERVED_
 def _features(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, run_id: str | None = None):
     b, c = drift_pair(spark, data_dir, cutoff)
     model = sc.load_term_model(read_table(spark, data_dir, "model_terms"), run_id)
-    columns, bw, cw = dr.drift_columns(b, c, baseline_scored=sc.score_for_drift(b, model),
-                                       current_scored=sc.score_for_drift(c, model))
+    # Both sides come from one table: score it once and let each side take its rows.
+    scored = sc.score_for_drift(prepare.split_table(spark, data_dir), model)
+    columns, bw, cw = dr.drift_columns(b, c, baseline_scored=scored, current_scored=scored)
     return columns, bw, cw
 
 
