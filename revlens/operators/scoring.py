@@ -156,13 +156,12 @@ def explain_terms(df: DataFrame, model: TermModel, key: str = "review_id", text:
     coef = F.col(COEF[-1])
     for i in reversed(range(len(LABELS) - 1)):
         coef = F.when(F.col(f"s{i}") == top_s, F.col(COEF[i])).otherwise(coef)
-    contrib = w.select(key, "term", (F.col("w") / F.col("_norm") * coef).alias("_c"))
-    pos = contrib.filter(F.col("_c") > 0).withColumn("direction", F.lit("positive"))
-    neg = contrib.filter(F.col("_c") < 0).withColumn("direction", F.lit("negative"))
-    order_pos = Window.partitionBy(key).orderBy(F.col("_c").desc(), F.col("term").asc())
-    order_neg = Window.partitionBy(key).orderBy(F.col("_c").asc(), F.col("term").asc())
-    ranked = (pos.withColumn("rank", F.row_number().over(order_pos))
-                 .unionByName(neg.withColumn("rank", F.row_number().over(order_neg)))
-                 .filter(F.col("rank") <= top))
+    contrib = w.select(key, "term", (F.col("w") / F.col("_norm") * coef).alias("_c")) \
+               .filter(F.col("_c") != 0) \
+               .withColumn("direction", F.when(F.col("_c") > 0, F.lit("positive")).otherwise(F.lit("negative")))
+    # One sort per review and direction: strongest first, ties by term.
+    strength = F.when(F.col("_c") > 0, -F.col("_c")).otherwise(F.col("_c"))
+    order = Window.partitionBy(key, "direction").orderBy(strength, F.col("term").asc())
+    ranked = contrib.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.select(key, "direction", F.col("rank").cast("int"), "term",
                          F.bround("_c", 4).alias("contribution"))
