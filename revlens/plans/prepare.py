@@ -103,18 +103,14 @@ def preprocess_and_split(spark: SparkSession, data_dir: str, cleaner: str = "bas
 
     Writes a report of rows read, kept and removed and label counts per split.
     """
-    from pyspark.sql import Observation
-
     out = out or work_path(spark, f"split-{cleaner}")
     raw = raw_reviews(spark, data_dir)
-    # Valid rows are counted while the cleaned rows are written, in one pass.
-    seen = Observation("valid")
-    labelled = label_reviews(valid_reviews(raw)).select(*LABELLED_COLUMNS, "timestamp") \
-        .observe(seen, F.count(F.lit(1)).alias("valid"))
+    labelled = write_table(label_reviews(valid_reviews(raw)).select(*LABELLED_COLUMNS, "timestamp"),
+                           f"{out}/labelled")
     kept = write_table(featurize_and_clean(labelled, cleaner), f"{out}/kept")
     split = stratified_split(kept, seed=seed)
     table = write_table(split.select(*SPLIT_COLUMNS, "timestamp"), f"{out}/table", partition_by="split")
-    n_valid, n_kept = int(seen.get["valid"]), kept.count()
+    n_valid, n_kept = labelled.count(), kept.count()
     per_split = {f"{r['split']}/{r['label']}": r["n"]
                  for r in table.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     _write_report(spark, f"{out}/report", {"read": raw.count(), "valid": n_valid, "kept": n_kept,
