@@ -118,6 +118,8 @@ def dataset_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, stor
     store = store or work_path(spark, "drift-summaries")
     results, bw, cw = _tests(spark, data_dir, cutoff)
     drift = dr.dataset_drift(results, bw.count(), cw.count(), threshold)
+    bw.unpersist()
+    cw.unpersist()
     alert = label_drift_alert(spark, data_dir, cutoff).first()
     write_summary(spark, store, dr.summary_record(drift, alert.asDict() if alert else None,
                                                   dt.datetime.now(dt.timezone.utc)))
@@ -149,6 +151,8 @@ def drift_report(spark: SparkSession, data_dir: str, store: str | None = None, r
     results = dr.column_tests(values)
     values.unpersist()
     drift = dr.dataset_drift(results, bw.count(), cw.count(), threshold)
+    bw.unpersist()
+    cw.unpersist()
     alert = dr.label_drift_alert(dr.label_drift(train, served)).first()
     alert = alert.asDict() if alert else None
     write_summary(spark, store, dr.summary_record(drift, alert, dt.datetime.now(dt.timezone.utc)))
