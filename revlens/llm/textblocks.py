@@ -8,7 +8,7 @@ content gives equal hashes in every task and session.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,11 +121,12 @@ def bucket_order(keys: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarr
     return order, bucket[cuts].astype(np.int64), np.r_[cuts, len(keys)]
 
 
-def text_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 16 << 20) -> tuple[DataFrame, int]:
-    """Documents as (key, text, block), moved so that each block of about ``block_bytes`` lies
+def text_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 16 << 20,
+                extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Documents as (key, text, extra columns, block), moved so that each block of about ``block_bytes`` lies
     in one partition, and the number of blocks. A null text is empty."""
     n = buckets_for(documents, text, block_bytes)
-    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *extra)
     return rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(n)).cast("int")).repartition(n, "block"), n
 
 
