@@ -24,6 +24,7 @@ ORDER = 2
 DISCOUNT = 0.75
 END_WORD = U64(0x5BD1E9955BD1E995)
 PAIR = U64(0x9E3779B97F4A7C15)
+LOW = U64(0xFFFFFFFF)
 
 
 class Grams:
@@ -54,21 +55,29 @@ class Grams:
             self.levels.append((at, which, kinds, counts, before, order_, buckets, cuts))
 
     def questions(self) -> pd.DataFrame:
-        found = []
+        """What each bucket is asked for. Words go as 64-bit hashes; words after a context, which few
+        others follow, as 32-bit ones. Every bucket is asked for words, if only for its totals."""
+        asked = set(self.levels[0][6].tolist())
+        found = [(b, 1, b"", b"", b"", b"") for b in range(self.n_buckets) if b not in asked]
         for n, (_, _, kinds, counts, before, order, buckets, cuts) in enumerate(self.levels, 1):
             for b, lo, hi in zip(buckets, cuts, cuts[1:]):
                 own = order[lo:hi]
                 ahead = before[own]
                 new = np.flatnonzero(np.r_[True, ahead[1:] != ahead[:-1]])
-                found.append((int(b), n, kinds[own].tobytes(), counts[own].tobytes(), ahead[new].tobytes() if n > 1 else b"",
+                found.append((int(b), n, (kinds[own] if n == 1 else (kinds[own] & LOW).astype(np.uint32)).tobytes(), counts[own].tobytes(), ahead[new].tobytes() if n > 1 else b"",
                               np.diff(np.r_[new, len(own)]).astype(np.uint32).tobytes() if n > 1 else b""))
         return pd.DataFrame(found, columns=["bucket", "n", "grams", "counts", "contexts", "runs"])
 
 
-def add_up(rows: pd.DataFrame) -> list[tuple[bytes, bytes, bytes]]:
+def add_up(rows: pd.DataFrame) -> tuple[list[tuple[bytes, bytes, bytes]], int, int]:
     """Counts over all blocks of the n-grams of one order in one bucket, for each asking block:
-    of its n-grams, then of its contexts (words that followed, and how many different ones)."""
-    grams = [np.frombuffer(g, U64) for g in rows["grams"]]
+    of its n-grams, then of its contexts (words that followed, and how many different ones).
+    Also the sum of all counts and the number of different n-grams seen in training."""
+    if rows["n"].iloc[0] == 1:
+        grams = [np.frombuffer(g, U64) for g in rows["grams"]]
+    else:
+        grams = [mix(np.repeat(np.frombuffer(c, U64), np.frombuffer(r, np.uint32)) * PAIR + np.frombuffer(g, np.uint32))
+                 for g, c, r in zip(rows["grams"], rows["contexts"], rows["runs"])]
     kinds, which = np.unique(np.concatenate(grams), return_inverse=True)
     count = np.bincount(which, np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]), minlength=len(kinds))
     contexts = [np.frombuffer(c, U64) for c in rows["contexts"]]
@@ -85,7 +94,7 @@ def add_up(rows: pd.DataFrame) -> list[tuple[bytes, bytes, bytes]]:
     for lo, hi, own in zip(cuts, cuts[1:], contexts):
         at = np.searchsorted(heads, own) if len(own) else np.zeros(0, np.int64)
         out.append((count[which[lo:hi]].astype(np.uint32).tobytes(), total[at].astype(np.int64).tobytes(), different[at].astype(np.uint32).tobytes()))
-    return out
+    return out, int(count.sum()), int(np.count_nonzero(count))
 
 
 class Automaton:
@@ -150,31 +159,17 @@ def score_texts(documents: DataFrame, train, key: str = "doc_id", text: str = "t
         return Grams(rows, n, order).questions().assign(block=block[0])
 
     def count(bucket: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counted = pd.DataFrame(add_up(rows), columns=["counts", "totals", "different"])
-        return counted.assign(block=rows["block"].to_numpy(), bucket=bucket[0], n=bucket[1])
-
-    def distinct_words(batches):
-        for batch in batches:
-            grams = Grams(batch.assign(train=True), n, 1)
-            _, _, kinds, counts, _, order_, buckets, cuts = grams.levels[0]
-            yield pd.DataFrame([(int(b), kinds[order_[lo:hi]].tobytes(), int(counts[order_[lo:hi]].sum()))
-                                for b, lo, hi in zip(buckets, cuts, cuts[1:])], columns=["bucket", "grams", "tokens"])
-
-    def size(bucket: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        kinds = np.unique(np.concatenate([np.frombuffer(g, U64) for g in rows["grams"]]))
-        return pd.DataFrame({"tokens": [int(rows["tokens"].sum())], "kinds": [len(kinds)]})
-
-    learnt = rows.where("train").select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    totals = (learnt.mapInPandas(distinct_words, "bucket int, grams binary, tokens long").groupBy("bucket")
-              .applyInPandas(size, "tokens long, kinds long").agg(F.sum("tokens"), F.sum("kinds")).first())
-    tokens, kinds = int(totals[0] or 0), int(totals[1] or 0)
+        counted, tokens, kinds = add_up(rows)
+        return pd.DataFrame(counted, columns=["counts", "totals", "different"]).assign(
+            tokens=tokens, kinds=kinds, block=rows["block"].to_numpy(), bucket=bucket[0], n=bucket[1])
 
     def read(block: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = {(b, m): (c, t, d) for b, m, c, t, d in answers[["bucket", "n", "counts", "totals", "different"]].itertuples(index=False)}
-        return Automaton(Grams(rows, n, order), found, tokens, kinds, discount).texts()
+        single = answers[answers["n"] == 1]
+        return Automaton(Grams(rows, n, order), found, int(single["tokens"].sum()), int(single["kinds"].sum()), discount).texts()
 
     asked = blocks.groupBy("block").applyInPandas(ask, "bucket int, n int, grams binary, counts binary, contexts binary, runs binary, block int")
-    counted = asked.groupBy("bucket", "n").applyInPandas(count, "counts binary, totals binary, different binary, block int, bucket int, n int")
+    counted = asked.groupBy("bucket", "n").applyInPandas(count, "counts binary, totals binary, different binary, tokens long, kinds long, block int, bucket int, n int")
     return (
         blocks.groupBy("block").cogroup(counted.groupBy("block"))
         .applyInPandas(read, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
