@@ -22,6 +22,7 @@ from revlens.llm.textblocks import U64, Block, bucket_order, mix, text_blocks
 
 ORDER = 2
 DISCOUNT = 0.75
+BLOCK_BYTES = 12 << 20
 END_WORD = U64(0x5BD1E9955BD1E995)
 PAIR = U64(0x9E3779B97F4A7C15)
 LOW = U64(0xFFFFFFFF)
@@ -152,7 +153,7 @@ def score_texts(documents: DataFrame, train, key: str = "doc_id", text: str = "t
     ``train`` is false. Rows with equal keys are scored separately. Other columns are left out.
     """
     rows = documents.withColumn("train", F.coalesce(train, F.lit(False)))
-    blocks, n = text_blocks(rows, key, text, extra=["train"])
+    blocks, n = text_blocks(rows, key, text, BLOCK_BYTES, ["train"])
     kind = documents.schema[key].dataType.simpleString()
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -25,6 +25,7 @@ from revlens.session import work_path
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+BLOCK_BYTES = 8 << 20
 ORDER_SEEDS = (U64(0x243F6A8885A308D3), U64(0x13198A2E03707344))
 LOW = U64(0xFFFFFFFF)
 
@@ -154,7 +155,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     spark = documents.sparkSession
     folder = work_path(spark, "similar-groups")
-    blocks, n = text_blocks(documents.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("long")), key, text)
+    blocks, n = text_blocks(documents.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("long")), key, text, BLOCK_BYTES)
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return ShingleBlock(rows, n, size).questions().assign(block=block[0])
