@@ -17,7 +17,7 @@ from revlens.session import work_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, fitted on the labelled ones, does not call toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_on(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark_id, mark = max((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.mark = f" {mark.content} "
         self.forget()
 
     def forget(self) -> None:
@@ -41,37 +45,60 @@ class WordTokenizer:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
 
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, joined, and how many each has. Words are encoded many at a time, with a
+        special token between them."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        ids, lengths = [], []
+        for at in range(0, len(texts), 64):
+            part = texts[at:at + 64]
+            found = np.array(self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(found == self.mark_id)
+            if len(marks) != len(part) - 1:  # a word holds the special token itself
+                each = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                ids += each
+                lengths += [np.array([len(e) for e in each])]
+            else:
+                ids.append(found[found != self.mark_id])
+                lengths.append(np.diff(np.r_[-1, marks, len(found)]) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
         known = len(self.number)
-        lists = [x.ids for x in found]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids, lengths = self.encode_words(words)
         ends = self.first[known] + np.cumsum(lengths)
         while known + len(words) + 1 > len(self.first):
             self.first = np.concatenate([self.first, np.zeros_like(self.first)])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.first[known]:ends[-1]] = [i for ids in lists for i in ids]
+        self.ids[self.first[known]:ends[-1]] = ids
         self.first[known + 1:known + 1 + len(words)] = ends
-        for k, word in enumerate(words, known):
-            self.number[word] = k
+        self.number.update(zip(words, range(known, known + len(words))))
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text, closed by ``end_id``; a null text has only that one."""
-        parts = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
         if len(self.number) > CACHED_WORDS:
             self.forget()
-        if new := list(dict.fromkeys(w for words in parts for w in words if w not in self.number)):
-            self.learn(new)
-        for words in parts:
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            begin, lengths = self.first[at], self.first[at + 1] - self.first[at]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            ids = np.empty(total + 1, np.uint32)
-            ids[:-1] = self.ids[np.arange(total) + np.repeat(begin - (ends - lengths), lengths)]
-            ids[-1] = end_id
-            yield ids
+        parts = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
+        words = list(chain.from_iterable(parts))
+        at = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            self.learn(list(dict.fromkeys(new)))
+            at[missing] = np.fromiter(map(self.number.__getitem__, new), np.int64, len(new))
+        begin, lengths = self.first[at], self.first[at + 1] - self.first[at]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - (ends - lengths), lengths)]
+        stop = np.r_[0, ends][np.cumsum([0] + [len(p) for p in parts])]
+        for lo, hi in zip(stop[:-1].tolist(), stop[1:].tolist()):
+            yield np.append(ids[lo:hi], np.uint32(end_id))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer for each Python worker: tasks that follow find frequent words encoded."""
+    return WordTokenizer(vocabulary)
 
 
 class Packer:
@@ -148,7 +175,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, packer = WordTokenizer(shared.value), Packer(size, max_open)
+        tokenizer, packer = word_tokenizer(shared.value), Packer(size, max_open)
         first_sequence = TaskContext.get().partitionId() << 33
 
         def rows() -> pd.DataFrame:

@@ -205,15 +205,18 @@ def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(a, 0.0), b
 
 
-def fit_on(labelled: DataFrame, text: str = "text", label: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on at most ``per_class`` distinct texts of each label, chosen by hash of the text.
-    Rows without a label are ignored; a null text is empty."""
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    counted = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = []
-    for value in (0, 1):
-        keyed = rows.where(F.col("label") == value).withColumn("h", F.xxhash64("text"))
-        sample += keyed.orderBy("h").limit(per_class).dropDuplicates(["h"]).orderBy("h").collect()
+def fit_on(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+           per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+    """Fit on at most ``per_class`` documents of each label, chosen by hash of the key.
+
+    The sample is drawn from the labels, so only its few keys meet the texts. Labels other than 0
+    and 1 and labels without a document teach nothing; a null text is empty."""
+    marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1) and key is not null")
+    counted = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    chosen = marked.withColumn("h", F.xxhash64("key"))
+    chosen = chosen.where("label = 0").orderBy("h", "key").limit(per_class).union(chosen.where("label = 1").orderBy("h", "key").limit(per_class))
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sample = sorted(texts.join(F.broadcast(chosen), "key").select("h", "text", "label").collect())
     base_rate = counted.get(1, 0) / max(1, sum(counted.values()))
     return fit([r["text"].encode() for r in sample], np.array([r["label"] for r in sample], int), base_rate)
 
@@ -242,6 +245,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(in_fold("doc_id", 4, 2), F.lit(False))
-    model = fit_on(documents.join(labels.where(~held_out), "doc_id"))
+    model = fit_on(documents, labels.where(~held_out))
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
