@@ -178,8 +178,8 @@ def cdf_statistics(values: DataFrame, counts: DataFrame | None = None) -> DataFr
     """Per column: n_b, n_c, distinct, std_b, Wasserstein area and KS distance."""
     profile = column_profile(values)
     pts = cdf_points(counts if counts is not None else value_counts(values)).join(F.broadcast(profile.select("column", "n_b", "n_c")), "column")
-    fb = F.col("cb") / F.col("n_b")
-    fc = F.col("cc") / F.col("n_c")
+    fb = F.coalesce(F.try_divide("cb", "n_b"), F.lit(0.0))
+    fc = F.coalesce(F.try_divide("cc", "n_c"), F.lit(0.0))
     gap = F.abs(fb - fc)
     area = gap * (F.col("next_value") - F.col("value"))
     agg = pts.groupBy("column").agg(F.sum(F.coalesce(area, F.lit(0.0))).alias("area"), F.max(gap).alias("ks"))
@@ -202,7 +202,9 @@ def _test_kind(n_b: int, distinct: int) -> str:
 
 
 def column_tests(values: DataFrame) -> list[dict]:
-    """One result per compared column from the test that qualifies for it."""
+    """One result per compared column from the test that qualifies for it.
+
+    With an empty side there is nothing to compare, and no column has drifted."""
     counts = value_counts(values).persist()  # read by both statistics
     cdf = {r["column"]: r.asDict() for r in cdf_statistics(values, counts).collect()}
     few_cols = [c for c, r in cdf.items() if r["distinct"] <= FEW_VALUES]
@@ -214,7 +216,9 @@ def column_tests(values: DataFrame) -> list[dict]:
     results = []
     for col, r in sorted(cdf.items()):
         kind = _test_kind(r["n_b"], r["distinct"])
-        if kind == "wasserstein":
+        if not r["n_b"] or not r["n_c"]:
+            results.append(dict(column=col, test=kind, stat=0.0, p_value=None, drifted=False))
+        elif kind == "wasserstein":
             stat = (r["area"] or 0.0) / max(r["std_b"] or 0.0, 0.001)
             results.append(dict(column=col, test="wasserstein", stat=stat, p_value=None, drifted=stat >= STAT_THRESHOLD))
         elif kind == "ks":

@@ -19,7 +19,7 @@ def submissions(feedback: DataFrame) -> DataFrame:
 
 def feedback_key(*cols) -> F.Column:
     """A string equal for identical submissions and different otherwise:
-    the SHA-256 of the JSON encoding of all their values."""
+    the SHA-256 of the JSON encoding of all their values (times as whole microseconds)."""
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
@@ -28,7 +28,7 @@ def prepare_feedback(feedback: DataFrame) -> DataFrame:
     subs = submissions(feedback)
     comment = F.coalesce(F.col("comment"), F.lit(""))
     return subs.select(
-        feedback_key(*[F.col(c) for c in FEEDBACK_COLUMNS]).alias("feedback_key"),
+        feedback_key(*[F.unix_micros(c).alias(c) if c == "timestamp" else F.col(c) for c in FEEDBACK_COLUMNS]).alias("feedback_key"),
         "id", "text", "predicted", "correct", comment.alias("comment"),
         F.col("timestamp").alias("submitted_at"),
         (F.length(comment) > MAX_COMMENT).alias("too_long"))

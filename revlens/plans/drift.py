@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from revlens.plans import prepare
 from revlens.session import work_path
 from revlens.sources.tables import read_table
 
-CUTOFF = "2026-01-01 00:00:00"
-SERVED_CUTOFF = "2026-11-20 00:00:00"
+CUTOFF = "2026-01-01 00:00:00Z"
+SERVED_CUTOFF = "2026-11-20 00:00:00Z"
 
 
 def drift_pair(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame]:
@@ -108,8 +109,10 @@ def read_summaries(spark: SparkSession, store: str) -> DataFrame | None:
                    .json(store)
         raw.schema  # resolves the path
         return raw
-    except Exception:  # no summary written yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no summary written yet
 
 
 def dataset_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, store: str | None = None,

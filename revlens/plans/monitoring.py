@@ -10,7 +10,7 @@ from revlens.operators import digest as dg
 from revlens.operators import feedback as fb
 from revlens.operators import monitoring as mon
 from revlens.session import work_path
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_if_written, read_table
 
 
 def _requests(spark, data_dir):
@@ -105,14 +105,12 @@ def ingest_feedback(spark: SparkSession, data_dir: str, store: str | None = None
     prepared = fb.prepare_feedback(read_table(spark, data_dir, "review_feedback")).persist()
     rejected = prepared.filter("too_long").drop("too_long")
     accepted = prepared.filter(~F.col("too_long")).drop("too_long")
-    try:
-        existing = spark.read.parquet(table).select("feedback_key")
-        new = accepted.join(existing, "feedback_key", "left_anti")
-        quarantined = spark.read.parquet(f"{store}/quarantine").select("feedback_key")
-        rejected = rejected.join(quarantined, "feedback_key", "left_anti")
-    except Exception:  # the store does not exist yet
-        new = accepted
-    new = new.persist()
+    existing, quarantined = read_if_written(spark, table), read_if_written(spark, f"{store}/quarantine")
+    if existing is not None:
+        accepted = accepted.join(existing.select("feedback_key"), "feedback_key", "left_anti")
+    if quarantined is not None:
+        rejected = rejected.join(quarantined.select("feedback_key"), "feedback_key", "left_anti")
+    new = accepted.persist()
     added = new.count()
     new.write.mode("append").parquet(table)
     rejected.write.mode("append").parquet(f"{store}/quarantine")

@@ -10,6 +10,7 @@ from revlens.functions import text as txt
 from revlens.operators import reviews as rv
 from revlens.operators import sampling as smp
 from revlens.plans import prepare
+from revlens.session import work_path
 from revlens.sources.tables import read_table
 
 
@@ -50,12 +51,12 @@ def assign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Scoring-request checks of every review; rejects can be written to a quarantine."""
+    """Scoring-request checks of every review; rejects are appended to the ``quarantine`` table
+    (default: a new one in the shared work folder)."""
     df = rv.validate_inputs(_distinct_raw(spark, data_dir, ["text", "verified_purchase"]))
     out = df.select("review_id", "status", "text_valid", "verified")
-    if quarantine is not None:
-        (df.filter(F.col("status") != "valid").select("review_id", "status", "text")
-           .write.mode("append").parquet(quarantine))
+    (df.filter(F.col("status") != "valid").select("review_id", "status", "text")
+       .write.mode("append").parquet(quarantine or work_path(spark, "rejected-reviews")))
     return out
 
 

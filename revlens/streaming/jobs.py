@@ -30,11 +30,10 @@ WATERMARK = "3 hours"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Files ``{table}.parquet*`` of ``folder`` as a stream, in file order."""
+    """``{table}.parquet*`` of ``folder`` as a stream, in file order: single files or folders of part files."""
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet*")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder}/{table}.parquet*"))
 
 
 def _write_batches(df: DataFrame, sink: str, checkpoint: str, mode: str = "update", process=None) -> None:
