@@ -56,6 +56,23 @@ def load_term_model(model_terms: DataFrame, run_id: str | None = None) -> TermMo
     return TermModel(run_id, terms, inter, n_terms)
 
 
+def as_model_terms(model, vocabulary: DataFrame, run_id: str) -> DataFrame:
+    """A fitted multinomial logistic model in the layout that ``load_term_model`` reads.
+
+    ``vocabulary`` gives each feature's ``index``, term and idf. Its size is capped when it is
+    fitted, so the weights fit on the driver.
+    """
+    spark = vocabulary.sparkSession
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    missing = len(LABELS) - len(intercepts)  # labels after the last one seen in training
+    rows = [(i, *map(float, column), *[0.0] * missing) for i, column in enumerate(weights.T)]
+    coefs = spark.createDataFrame(rows, "index INT, " + ", ".join(f"{c} DOUBLE" for c in COEF))
+    terms = vocabulary.join(coefs, "index").select(F.lit(run_id).alias("run_id"), "term", "idf", *COEF)
+    # An unseen label must never win.
+    last = spark.createDataFrame([(run_id, None, None, *map(float, intercepts), *[-1e3] * missing)], terms.schema)
+    return terms.unionByName(last)
+
+
 def _model_side(model: TermModel) -> DataFrame:
     return F.broadcast(model.terms) if model.n_terms <= BROADCAST_TERMS else model.terms
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import LABELS
 from revlens.operators import batches as bt
 from revlens.operators import evaluation as ev
 from revlens.operators import reviews as rv
@@ -31,6 +32,23 @@ def predict_reviews(spark: SparkSession, data_dir: str, run_id: str | None = Non
     return sc.rounded_prediction(pred)
 
 
+def product_sentiment_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per product and month (UTC): reviews by predicted label, and the mean rating without spam.
+
+    Ratings outside 1 to 5 count everywhere but in the mean.
+    """
+    about = ["parent_asin", "timestamp", "rating"]
+    raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text", "verified_purchase", *about])
+    valid = rv.validate_inputs(raw).filter(F.col("status") == "valid")
+    pred = sc.predict(valid, term_model(spark, data_dir, run_id), carry=about, by_key=True)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    rated = (F.col("label") != "SPAM") & F.col("rating").between(1, 5)
+    return pred.groupBy("parent_asin", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count_if(F.col("label") == l).alias(l.lower()) for l in LABELS],
+        F.avg(F.when(rated, F.col("rating"))).alias("mean_rating"))
+
+
 def explain_terms(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
     return sc.explain_terms(valid_requests(spark, data_dir), model, by_key=True)

@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import LABELS
 from revlens.functions.terms import term_counts
+from revlens.operators import boosting
 from revlens.operators import evaluation as ev
 from revlens.operators import models as md
 from revlens.operators import sampling as smp
+from revlens.operators import scoring as sc
 from revlens.operators import tfidf as tf
 from revlens.plans import prepare
 from revlens.session import work_path
+from revlens.sources.tables import read_if_written, read_table
 
 TFIDF_MODELS = ("tfidf_lr", "tfidf_svm", "tfidf_gbt")
 DEFAULT_MODELS = ("tfidf_lr", "tfidf_svm", "tfidf_gbt", "w2v_lr")
@@ -56,21 +60,25 @@ def tfidf_dataset(docs: DataFrame, fit_rows, max_features: int = tf.MAX_FEATURES
 # ---------------------------------------------------------------- fits
 
 def _fit_predict(kind: str, feats: DataFrame, fit_rows, score_rows, C: float = 1.0,
-                 gbt_rounds: int = 200, seed: int = md.SEED):
+                 gbt_rounds: int = 200, seed: int = md.SEED, out: str | None = None):
+    """Predictions of a newly fitted model, which is saved under ``out`` if given."""
     train = feats.filter(fit_rows)
     test = feats.filter(score_rows)
     if kind == "tfidf_lr":
         model = md.fit_logistic(train, "weight", C, 1000)
+        if out is not None:
+            model.write().overwrite().save(out)
         return model, md.predict_logistic(model, test)
     if kind == "tfidf_svm":
         folded = smp.stratified_folds(train.drop("fold") if "fold" in train.columns else train, 3, seed=seed)
-        probs = md.calibrate_svm(folded, test, C)
+        probs = md.calibrate_svm(folded, test, C, out=out)
         preds = test.select("review_id", "label").join(probs, "review_id")
         return None, md.label_from_probs(preds)
     if kind == "tfidf_gbt":
-        model = md.fit_ovr(train, md.boosted_trees(rounds=gbt_rounds, seed=seed), "weight")
-        probs = md.gbt_probabilities(md.margins(model, test, carry=["label"]), carry=["label"])
-        return model, md.label_from_probs(probs)
+        model = boosting.fit_boosted_trees(train, rounds=gbt_rounds)
+        if out is not None:
+            model.save(train.sparkSession, out)
+        return model, md.label_from_probs(model.probabilities(test, md.PROBS))
     raise ValueError(f"unknown TF-IDF model {kind!r}; use one of {TFIDF_MODELS}")
 
 
@@ -93,26 +101,19 @@ def _record_run(spark: SparkSession, out: str, model_name: str, metrics: dict, n
     return run_id
 
 
-def _save(model, path: str) -> bool:
-    if model is None:
-        return False
-    model.write().overwrite().save(path)
-    return True
-
-
 def train_tfidf_model(spark: SparkSession, data_dir: str, kind: str, out: str | None = None,
                       C: float = 1.0, gbt_rounds: int = 200, seed: int = md.SEED) -> DataFrame:
     """Fit one TF-IDF model on train rows, predict every test row, save and record it."""
     out = out or work_path(spark, kind)
     started = dt.datetime.now(dt.timezone.utc)
     feats, vocab = tfidf_dataset(_docs(spark, data_dir), F.col("split") == "train")
-    model, preds = _fit_predict(kind, feats, F.col("split") == "train", F.col("split") == "test", C, gbt_rounds, seed)
+    _, preds = _fit_predict(kind, feats, F.col("split") == "train", F.col("split") == "test", C, gbt_rounds, seed,
+                                f"{out}/model")
     table = prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions")
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    saved = _save(model, f"{out}/model")
     metrics = ev.metrics_row(table)
     _record_run(spark, out, kind, metrics, feats.filter(F.col("split") == "train").count(), started,
-                "class_weight", saved, extra={"C": C, "seed": seed})
+                "class_weight", True, extra={"C": C, "seed": seed})
     feats.unpersist()
     return table
 
@@ -129,6 +130,36 @@ def train_tfidf_gbt(spark: SparkSession, data_dir: str, out: str | None = None,
     return train_tfidf_model(spark, data_dir, "tfidf_gbt", out, gbt_rounds=rounds)
 
 
+def publish_trained_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train the TF-IDF logistic model and add it to a store that the scoring jobs read.
+
+    The store, ``{out}/model_terms.parquet``, starts with the folder's published runs; later
+    calls with the same ``out`` only append. The test reviews are then scored from the store,
+    and these metrics go into the run record. Returns the rows of the new run.
+    """
+    out = out or work_path(spark, "published")
+    store = f"{out}/model_terms.parquet"
+    started = dt.datetime.now(dt.timezone.utc)
+    docs = _docs(spark, data_dir)
+    feats, vocab = tfidf_dataset(docs, F.col("split") == "train")
+    train = feats.filter(F.col("split") == "train")
+    model = md.fit_logistic(train, "weight", 1.0, 1000)
+    run_id = uuid.uuid4().hex
+    if read_if_written(spark, store) is None:
+        read_table(spark, data_dir, "model_terms").write.parquet(store)
+    sc.as_model_terms(model, vocab, run_id).write.mode("append").parquet(store)
+    published = read_table(spark, out, "model_terms")
+    test = docs.filter(F.col("split") == "test")
+    scored = sc.predict(test, sc.load_term_model(published, run_id), text="text", verified=None) \
+               .withColumnRenamed("label", "prediction").join(test.select("review_id", "label"), "review_id")
+    table = prepare.write_table(scored.select(*PRED_COLUMNS), f"{out}/predictions-{run_id}")
+    _record_run(spark, out, "tfidf_lr", ev.metrics_row(table), train.count(), started, "class_weight", True,
+                extra={"published_as": run_id})
+    feats.unpersist()
+    vocab.unpersist()
+    return published.filter(F.col("run_id") == run_id)
+
+
 def calibrate_svm_scores(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     """Calibrated one-vs-rest SVM probabilities of every test review."""
     feats, _ = tfidf_dataset(_docs(spark, data_dir), F.col("split") == "train")
@@ -144,12 +175,16 @@ def cross_validate(spark: SparkSession, data_dir: str, model: str = "tfidf_lr",
         raise ValueError(f"cross-validation covers TF-IDF models only: {TFIDF_MODELS}")
     train = smp.stratified_folds(_docs(spark, data_dir).filter(F.col("split") == "train"), folds)
     train = prepare.write_table(train, work_path(spark, "cv-folds"))
-    scores = []
-    for f in range(folds):
+
+    def score(f: int) -> float:
         feats, _ = tfidf_dataset(train, F.col("fold") != f)
         _, preds = _fit_predict(model, feats, F.col("_fit"), ~F.col("_fit"), C, gbt_rounds)
-        scores.append(float(ev.metrics_row(preds)["f1_weighted"]))
+        f1 = float(ev.metrics_row(preds)["f1_weighted"])
         feats.unpersist()
+        return f1
+
+    with ThreadPool(folds) as pool:
+        scores = pool.map(score, range(folds))
     mean = sum(scores) / len(scores)
     std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
     return spark.createDataFrame([(model, f, s, mean, std) for f, s in enumerate(scores)],
@@ -241,10 +276,9 @@ def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS,
     out = out or work_path(spark, "compare")
     trainers = {"tfidf_lr": train_tfidf_lr, "tfidf_svm": train_tfidf_svm, "tfidf_gbt": train_tfidf_gbt,
                 "w2v_lr": train_w2v_lr}
-    rows = []
-    for name in models:
-        if name not in trainers:
-            continue
+    _docs(spark, data_dir)  # writes the split once, before the models share it
+
+    def train(name: str):
         try:
             preds = trainers[name](spark, data_dir, out=f"{out}/{name}")
             metrics = ev.metrics_row(preds)
@@ -253,9 +287,14 @@ def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS,
             if name in TFIDF_MODELS:
                 folds = cross_validate(spark, data_dir, name).first()
                 cv = (folds["cv_mean"], folds["cv_std"])
-            rows.append((name, metrics, cv))
+            return name, metrics, cv
         except Exception as exc:  # a failing model is left out of the comparison
             print(f"model {name} failed: {type(exc).__name__}: {exc}")
+            return None
+
+    chosen = [name for name in models if name in trainers]
+    with ThreadPool(max(1, len(chosen))) as pool:
+        rows = [row for row in pool.map(train, chosen) if row]
     if not rows:
         raise RuntimeError("every model failed to train")
     best = max(range(len(rows)), key=lambda i: (rows[i][1]["f1_weighted"], -i))
