@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from revlens.llm import decontamination, near_duplicates, packing, repeated_bytes, toxicity
 from revlens.session import work_path
@@ -23,19 +24,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each similarity group."""
-    others = near_duplicates.similar_groups(docs).where(F.col("group") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each similarity group, once if its row is repeated.
+
+    The ids to drop are written first, so that Spark knows their size before it chooses a join:
+    while they are few, the texts stay where they are.
+    """
+    groups = near_duplicates.similar_groups(docs).groupBy("doc_id").agg(
+        F.min("group").alias("group"), F.count(F.lit(1)).alias("rows"))
+    folder = work_path(spark, "near-duplicates")
+    groups.where((F.col("group") != F.col("doc_id")) | (F.col("rows") > 1)).write.parquet(folder)
+    listed = spark.read.parquet(folder)
+    repeated = listed.where(F.col("group") == F.col("doc_id")).select("doc_id")
+    single = docs.join(listed.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without strings of 100 bytes that occurred earlier; those left empty go. Bytes of
-    characters that a cut has split go, too."""
+    characters that a cut has split go, too. The other columns travel with the texts as JSON."""
+    others = [f for f in docs.schema if f.name not in ("doc_id", "text")]
+    schema = StructType([StructField("absent", BooleanType()), StructField("row", StructType(others))])
+    form = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    row = F.struct(F.col("text").isNull().alias("absent"), F.struct(*[F.col(f"`{f.name}`") for f in others]).alias("row"))
+    cut = repeated_bytes.remove_repeated_bytes(docs.withColumn("_row", F.to_json(row, form)), carried="_row")
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = repeated_bytes.remove_repeated_bytes(docs).where("n_removed > 0").select("doc_id", whole.alias("shorter"))
-    text = F.coalesce("shorter", "text")
-    changed = docs.join(kept, "doc_id", "left").where(F.col("shorter").isNull() | (F.trim("shorter") != ""))
-    return changed.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(*docs.columns)
+    text = F.when(~F.col("of.absent"), F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string")))
+    kept = cut.withColumn("of", F.from_json("carried", schema, form)).withColumn("text", text)
+    kept = kept.where((F.col("n_removed") == 0) | (F.trim("text") != "")).select("doc_id", "text", "of.row.*")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def sample_splitters(documents: DataFrame, text: str, ranges: int, length: int,
     return np.unique(leads[np.linspace(0, len(leads) - 1, ranges + 1).astype(int)[1:-1]])
 
 
-def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = STRING_BYTES) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = STRING_BYTES,
+                          carried: str | None = None) -> DataFrame:
     """Drop every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller (integer) key, or in the same document at a
@@ -177,9 +178,10 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     input row: the key, ``kept`` (remaining bytes, joined), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (maximal removed runs). Texts shorter than ``length`` stay whole; null and
     empty texts have no bytes. Rows with equal keys are different documents in a fixed order,
-    null keys come last. Other columns are left out.
+    null keys come last. The string column ``carried`` is returned unchanged as ``carried``;
+    other columns are left out.
     """
-    blocks, n = text_blocks(documents, key, text)
+    blocks, n = text_blocks(documents, key, text, extra=[F.col(carried).alias("carried")] if carried else [])
     ranges = 2 * n
     splitters = sample_splitters(documents, text, ranges, length)
     kind = documents.schema[key].dataType.simpleString()
@@ -238,7 +240,8 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
             removed = int(np.count_nonzero(own))
             spans = int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])) if removed else 0
             out.append((k, codes[begins[i]:begins[i] + len(raw)][~own].tobytes() if removed else raw, len(raw), removed, spans))
-        return pd.DataFrame(out, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"]).astype({"key": object})
+        table = pd.DataFrame(out, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"]).astype({"key": object})
+        return table.assign(carried=rows["carried"].to_numpy()[suffixes.block.order]) if carried else table
 
     reply = "block int, step int, bucket int, bits binary"
     asked = blocks.groupBy("block").applyInPandas(ask, "bucket int, leads binary, block int")
@@ -248,7 +251,7 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     compared = parts.groupBy("part").applyInPandas(compare, reply)
     return (
         blocks.groupBy("block").cogroup(shared.unionByName(compared).groupBy("block"))
-        .applyInPandas(remove, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key))
+        .applyInPandas(remove, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long" + ", carried string" * bool(carried)).withColumnRenamed("key", key))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ class Block:
     def __init__(self, rows):
         keys, texts = [None if k != k else k for k in rows["key"].tolist()], rows["text"].tolist()
         order = sorted(range(len(keys)), key=lambda i: (keys[i] is None, keys[i] or 0, texts[i]))
-        self.keys = [keys[i] for i in order]
+        self.order, self.keys = order, [keys[i] for i in order]
         self.texts = [texts[i].encode("utf-8", "surrogatepass") for i in order]
 
     def words(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
