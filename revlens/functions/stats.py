@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 
 def ks_two_sample_pvalue(d: float, m: int, n: int) -> float:
     """Exact two-sided P(D >= d) for samples of sizes m and n from one continuous law.
 
     Counts the share of monotone lattice paths from (0, 0) to (m, n) that
-    stay strictly inside |i/m - j/n| < d; the p-value is the rest.
+    stay strictly inside |i/m - j/n| < d; the p-value is the rest. Memory
+    depends on the smaller sample only.
     """
     if m <= 0 or n <= 0:
         return 1.0
@@ -26,25 +29,16 @@ def ks_two_sample_pvalue(d: float, m: int, n: int) -> float:
         return 1.0
     bound = h * g  # |i*n - j*m| >= bound means the path touched the boundary
 
-    def inside(i: int, j: int) -> bool:
-        return abs(i * n - j * m) < bound
-
-    # u[j]: share of paths to (i, j) that stayed inside, over all C(i+j, i) paths.
-    u = [0.0] * (n + 1)
-    u[0] = 1.0
-    for j in range(1, n + 1):
-        u[j] = u[j - 1] if inside(0, j) else 0.0
-    for i in range(1, m + 1):
-        u[0] = u[0] if inside(i, 0) else 0.0
-        lo = max(1, (i * n - bound) // m - 1)
-        hi = min(n, (i * n + bound) // m + 1)
-        for j in range(1, lo):
-            u[j] = 0.0
-        for j in range(lo, hi + 1):
-            u[j] = (u[j] * i + u[j - 1] * j) / (i + j) if inside(i, j) else 0.0
-        for j in range(hi + 1, n + 1):
-            u[j] = 0.0
-    return min(1.0, max(0.0, 1.0 - u[n]))
+    # Step k holds the paths to (i, k - i) that stayed inside, as a share of all C(k, i) paths.
+    i = np.arange(m + 1)
+    share = np.zeros(m + 1)
+    share[0] = 1.0
+    for k in range(1, m + n + 1):
+        j = k - i
+        from_left = np.append(0.0, share[:-1]) * i
+        share = (from_left + share * j) / k
+        share[(j < 0) | (j > n) | (np.abs(i * n - j * m) >= bound)] = 0.0
+    return min(1.0, max(0.0, 1.0 - float(share[m])))
 
 
 def _gamma_q(s: float, x: float) -> float:

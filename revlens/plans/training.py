@@ -21,6 +21,7 @@ from revlens.operators import evaluation as ev
 from revlens.operators import models as md
 from revlens.operators import sampling as smp
 from revlens.operators import scoring as sc
+from revlens.operators import svm
 from revlens.operators import tfidf as tf
 from revlens.plans import prepare
 from revlens.session import work_path
@@ -71,9 +72,10 @@ def _fit_predict(kind: str, feats: DataFrame, fit_rows, score_rows, C: float = 1
         return model, md.predict_logistic(model, test)
     if kind == "tfidf_svm":
         folded = smp.stratified_folds(train.drop("fold") if "fold" in train.columns else train, 3, seed=seed)
-        probs = md.calibrate_svm(folded, test, C, out=out)
-        preds = test.select("review_id", "label").join(probs, "review_id")
-        return None, md.label_from_probs(preds)
+        model = svm.fit_calibrated_svm(folded, C)
+        if out is not None:
+            model.save(train.sparkSession, out)
+        return model, md.label_from_probs(model.probabilities(test, md.PROBS))
     if kind == "tfidf_gbt":
         model = boosting.fit_boosted_trees(train, rounds=gbt_rounds)
         if out is not None:
@@ -164,7 +166,7 @@ def calibrate_svm_scores(spark: SparkSession, data_dir: str, C: float = 1.0) ->
     """Calibrated one-vs-rest SVM probabilities of every test review."""
     feats, _ = tfidf_dataset(_docs(spark, data_dir), F.col("split") == "train")
     train = smp.stratified_folds(feats.filter(F.col("split") == "train"), 3)
-    probs = md.calibrate_svm(train, feats.filter(F.col("split") == "test"), C)
+    probs = svm.fit_calibrated_svm(train, C).probabilities(feats.filter(F.col("split") == "test"), md.PROBS)
     return probs.select("review_id", *md.PROBS)
 
 
@@ -278,23 +280,25 @@ def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS,
                 "w2v_lr": train_w2v_lr}
     _docs(spark, data_dir)  # writes the split once, before the models share it
 
-    def train(name: str):
-        try:
-            preds = trainers[name](spark, data_dir, out=f"{out}/{name}")
-            metrics = ev.metrics_row(preds)
-            ev.confusion_matrix(preds).write.mode("overwrite").parquet(f"{out}/{name}/confusion")
-            cv = (None, None)
-            if name in TFIDF_MODELS:
-                folds = cross_validate(spark, data_dir, name).first()
-                cv = (folds["cv_mean"], folds["cv_std"])
-            return name, metrics, cv
-        except Exception as exc:  # a failing model is left out of the comparison
-            print(f"model {name} failed: {type(exc).__name__}: {exc}")
-            return None
-
-    chosen = [name for name in models if name in trainers]
-    with ThreadPool(max(1, len(chosen))) as pool:
-        rows = [row for row in pool.map(train, chosen) if row]
+    def train(name: str) -> dict:
+        preds = trainers[name](spark, data_dir, out=f"{out}/{name}")
+        ev.confusion_matrix(preds).write.mode("overwrite").parquet(f"{out}/{name}/confusion")
+        return ev.metrics_row(preds)
+
+    def validate(name: str) -> tuple:
+        if name not in TFIDF_MODELS:
+            return None, None
+        folds = cross_validate(spark, data_dir, name).first()
+        return folds["cv_mean"], folds["cv_std"]
+
+    chosen, rows = [name for name in models if name in trainers], []
+    with ThreadPool(max(1, 2 * len(chosen))) as pool:
+        started = [(name, pool.apply_async(train, [name]), pool.apply_async(validate, [name])) for name in chosen]
+        for name, metrics, cv in started:
+            try:
+                rows.append((name, metrics.get(), cv.get()))
+            except Exception as exc:  # a failing model is left out of the comparison
+                print(f"model {name} failed: {type(exc).__name__}: {exc}")
     if not rows:
         raise RuntimeError("every model failed to train")
     best = max(range(len(rows)), key=lambda i: (rows[i][1]["f1_weighted"], -i))
