@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import runs as rn
-from revlens.session import work_path
-from revlens.sources.tables import read_table
+from revlens.session import copy_folder, work_path
+from revlens.sources.tables import read_if_written, read_table
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -20,21 +20,20 @@ def production_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_best_model(spark: SparkSession, data_dir: str, threshold: float = rn.THRESHOLD,
-                       store: str | None = None) -> DataFrame:
+                       store: str | None = None, models: str | None = None) -> DataFrame:
     """Gate every experiment's best run against production and record promotions.
 
     The promotion history is copied to ``{store}/promotions`` and each new
     Production record is appended there; ``{store}/serving`` names the run
-    now served for each promoted experiment.
+    now served for each promoted experiment. With ``models``, a folder of
+    saved models by run id, each promoted model is copied to ``{store}/models``.
     """
     store = store or work_path(spark, "promotions")
     runs = read_table(spark, data_dir, "training_runs")
     history_path = f"{store}/promotions"
-    try:
-        history = spark.read.parquet(history_path)
-    except Exception:  # first run: start from the folder's history
-        history = read_table(spark, data_dir, "model_promotions")
-        history.write.mode("overwrite").parquet(history_path)
+    history = read_if_written(spark, history_path)
+    if history is None:  # first run: start from the folder's history
+        read_table(spark, data_dir, "model_promotions").write.parquet(history_path)
         history = spark.read.parquet(history_path)
     # Decisions are written before the history changes, so appending to it
     # cannot alter them.
@@ -43,6 +42,9 @@ def promote_best_model(spark: SparkSession, data_dir: str, threshold: float = rn
     decisions = spark.read.parquet(decided_path)
     next_id = (history.agg(F.max("promotion_id")).first()[0] or 0) + 1
     records = rn.promotion_records(decisions, next_id)
+    if models is not None:
+        for row in records.select("run_id").distinct().collect():  # one run for each experiment
+            copy_folder(spark, f"{models}/{row['run_id']}", f"{store}/models/{row['run_id']}")
     records.write.mode("append").parquet(history_path)
     records.select("experiment", "run_id", "model_name", "promoted_at") \
            .write.mode("append").parquet(f"{store}/serving")

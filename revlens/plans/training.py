@@ -24,7 +24,7 @@ from revlens.operators import scoring as sc
 from revlens.operators import svm
 from revlens.operators import tfidf as tf
 from revlens.plans import prepare
-from revlens.session import work_path
+from revlens.session import copy_folder, work_path
 from revlens.sources.tables import read_if_written, read_table
 
 TFIDF_MODELS = ("tfidf_lr", "tfidf_svm", "tfidf_gbt")
@@ -273,7 +273,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS,
     """Train each chosen model on train rows, evaluate on test rows, keep the best.
 
     Writes every model's predictions, run record and confusion matrix under
-    ``out``; the best model's folder is recorded in ``{out}/serving``.
+    ``out``. The best model's folder is copied to a new one, which ``{out}/serving`` names.
     """
     out = out or work_path(spark, "compare")
     trainers = {"tfidf_lr": train_tfidf_lr, "tfidf_svm": train_tfidf_svm, "tfidf_gbt": train_tfidf_gbt,
@@ -302,7 +302,9 @@ def train_and_compare(spark: SparkSession, data_dir: str, models=DEFAULT_MODELS,
     if not rows:
         raise RuntimeError("every model failed to train")
     best = max(range(len(rows)), key=lambda i: (rows[i][1]["f1_weighted"], -i))
-    spark.createDataFrame([(rows[best][0], f"{out}/{rows[best][0]}")], "model_name STRING, path STRING") \
+    served = f"{out}/served-{uuid.uuid4().hex[:12]}"
+    copy_folder(spark, f"{out}/{rows[best][0]}", served)
+    spark.createDataFrame([(rows[best][0], served)], "model_name STRING, path STRING") \
          .write.mode("overwrite").parquet(f"{out}/serving")
     result = [(name, m["accuracy"], m["f1_weighted"], m["f1_macro"], m.get("f1_negatif"), m.get("f1_neutre"),
                m.get("f1_positif"), m.get("f1_spam"), cv[0], cv[1], i == best)

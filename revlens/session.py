@@ -46,3 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a saved model to a new folder, in any file system that Spark reaches."""
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    old, new = fs.Path(source), fs.Path(target)
+    fs.FileUtil.copy(old.getFileSystem(conf), old, new.getFileSystem(conf), new, False, True, conf)
