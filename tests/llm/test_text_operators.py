@@ -88,6 +88,17 @@ def test_quality_counts_and_adaptive_limits(spark):
     assert found[1002]["n_words"] == 0 and (found[1003]["n_words"], found[1003]["n_dup_lines"], found[1003]["word_chars"]) == (5, 1, 5)
 
 
+def test_quality_limits_hold_in_sources_full_of_junk(spark):
+    rng = random.Random(5)
+    junk = lambda: " ".join(w + "###" for w in words(rng, 80).split())  # made up for the test
+    rows = []
+    for lang, source, share in [("en", "a", 0), ("en", "b", 40), ("en", "c", 80), ("en", "d", 0), ("fr", "a", 40)]:
+        rows += [(len(rows) + i, junk() if i % 100 < share else words(rng, 80), lang, source) for i in range(200)]
+    for table in (rows, [r for r in rows if r[2] == "fr"]):
+        found = filter_quality(spark.createDataFrame(table, "doc_id long, text string, lang string, source string")).collect()
+        assert len(found) == len(table) and all(r["kept"] == (r["n_symbols"] == 0) for r in found)
+
+
 def test_packer_loses_nothing_and_never_overfills():
     rng = np.random.default_rng(0)
     packer, docs = Packer(64, 4), {i: rng.integers(0, 99, rng.integers(1, 200)).astype(np.uint32) for i in range(200)}
