@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.textblocks import U64, Block, bucket_order, mix, text_blocks
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
 BLOCK_BYTES = 12 << 20
 END_WORD = U64(0x5BD1E9955BD1E995)

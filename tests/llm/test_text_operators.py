@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm.decontamination import find_leaks
-from revlens.llm.language_model import score_texts
+from revlens.llm.language_model import document_likelihood, score_texts
 from revlens.llm.packing import Packer, pack_documents
 from revlens.llm.quality_rules import filter_quality
 from revlens.llm.toxicity import fit_on, score_toxicity
@@ -47,6 +47,16 @@ def test_language_model_matches_plain_counts(spark, order):
         assert r["score"] == pytest.approx(sum(math.log10(p(tuple(own[max(0, i - order + 1):i + 1]))) for i in range(len(own))))
 
 
+def test_documents_are_scored_with_trigrams(spark, tmp_path):
+    rng = random.Random(6)
+    table = spark.createDataFrame([(i, words(rng, 50)) for i in range(40)], "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["held_out"], r["score"]) for r in document_likelihood(spark, str(tmp_path)).collect()}
+    trained = F.col("doc_id").isin([k for k, (held_out, _) in found.items() if not held_out])
+    expected = {r["doc_id"]: r["score"] for r in score_texts(table, trained, order=3).collect()}
+    assert {k: score for k, (_, score) in found.items()} == pytest.approx(expected)
+
+
 def test_toxicity_finds_misspelt_insults(spark):
     rng = random.Random(2)
     insults = ["grumblewort", "snarkface", "blatherskite"]
