@@ -29,11 +29,17 @@ from revlens.session import work_path
 WATERMARK = "3 hours"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """``{table}.parquet*`` of ``folder`` as a stream, in file order: single files or folders of part files."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder}/{table}.parquet*"))
+def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """``{table}.parquet*`` of ``folder`` as a stream: single files or folders of part files.
+
+    All files present at the start form one batch. Files come in the order of their modification
+    times, which need not follow the event times inside; a watermark that moved between them
+    would drop rows. ``files_per_batch`` makes smaller batches for streams without a watermark.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{table}.parquet*")
 
 
 def _write_batches(df: DataFrame, sink: str, checkpoint: str, mode: str = "update", process=None) -> None:
@@ -171,7 +177,7 @@ def run_score_reviews(spark: SparkSession, folder: str, model: sc.TermModel, out
     (copies share the id, and late copies must not be lost, so this state is
     kept per id rather than bounded by time).
     """
-    src = read_stream(spark, folder, "reviews_raw", schemas.REVIEWS_RAW).dropDuplicates(["review_id"])
+    src = read_stream(spark, folder, "reviews_raw", schemas.REVIEWS_RAW, files_per_batch=1).dropDuplicates(["review_id"])
 
     def process(batch: DataFrame, batch_id: int) -> dict:
         checked = rv.validate_inputs(batch.select("review_id", "text", "verified_purchase")).persist()

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from revlens.operators import monitoring as mon
+from revlens.plans import monitoring as plans
 from revlens.streaming import jobs
 
 
@@ -31,6 +32,25 @@ def test_request_stream_restart(spark, sf001):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_parts_finished_out_of_order_lose_nothing(spark, sf001):
+    table = spark.read.parquet(os.path.join(sf001, "api_requests.parquet"))
+    predictions = spark.read.parquet(os.path.join(sf001, "api_predictions.parquet"))
+    feedback = spark.read.parquet(os.path.join(sf001, "review_feedback.parquet"))
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    for name, rows, time in [("api_requests", table, "ts"), ("api_predictions", predictions, "ts"), ("review_feedback", feedback, "timestamp")]:
+        rows.repartitionByRange(4, time).write.parquet(f"{folder}/{name}.parquet")
+        parts = sorted(_files(f"{folder}/{name}.parquet"))
+        assert len(parts) == 4
+        for part, finished in zip(parts, [3, 1, 4, 2]):
+            os.utime(part, (1_700_000_000 + finished, 1_700_000_000 + finished))
+    requests = jobs.stream_request_metrics(spark, folder).agg(F.sum("requests")).first()[0]
+    assert requests == mon.distinct_requests(table).count()
+    submissions = jobs.stream_feedback_counts(spark, folder).agg(F.sum("feedback")).first()[0]
+    assert submissions == feedback.distinct().count()
+    for stream, batch in [(jobs.stream_label_trend, plans.label_trend), (jobs.stream_latency_quantiles, plans.latency_quantiles)]:
+        assert stream(spark, folder).count() == batch(spark, sf001).count()
+
+
 def _files(path):
     return [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
 
