@@ -8,6 +8,10 @@ settled at once. The others, with the text around their start, are dealt out by
 splitters over their leading bytes, sorted in their range, and each string of 100 bytes
 that sorts next to an equal, earlier one is marked for removal. A splitter never separates
 suffixes with the same 24 leading bytes, so no comparison crosses ranges.
+
+Leading bytes that very many suffixes share would fill one range. Their strings of 100 bytes
+are dealt out by a hash of the whole string instead, once for each block that holds them:
+equal strings still meet, and no group grows with the number of copies.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ from revlens.llm.textblocks import (
 STRING_BYTES = 100
 LEAD_BYTES = 24
 SPLITTER_SAMPLE = 2000
+#: Suffixes with the same leading bytes from which on their strings are dealt out by hash.
+HOT_SUFFIXES = 4000
 LOW = U64(0xFFFFFFFF)
 HIGH = U64(0xFFFFFFFF00000000)
 
@@ -100,21 +106,54 @@ class Suffixes:
         self.lead = self.lead.astype(U64)
         self.order, self.buckets, self.cuts = bucket_order(self.lead, n_buckets)
 
-    def questions(self) -> list[tuple[int, bytes]]:
-        rests = (self.lead[self.order] & LOW).astype(np.uint32)
-        return [(int(b), rests[lo:hi].tobytes()) for b, lo, hi in zip(self.buckets, self.cuts, self.cuts[1:])]
+    def kinds(self, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
+        """Different leading bytes of one bucket, and how many suffixes have each."""
+        lead = self.lead[self.order[lo:hi]]
+        new = np.flatnonzero(np.r_[True, lead[1:] != lead[:-1]])
+        return (lead[new] & LOW).astype(np.uint32), np.diff(np.r_[new, hi - lo])
 
-    def shared(self, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes whose leading bytes occur twice or more: those to compare with other blocks, and
-        those whose surrounding text already occurred earlier in this block."""
-        twice = np.zeros(len(self.at), bool)
+    def questions(self) -> list[tuple[int, bytes, bytes]]:
+        found = []
+        for b, lo, hi in zip(self.buckets, self.cuts, self.cuts[1:]):
+            rests, sizes = self.kinds(lo, hi)
+            found.append((int(b), rests.tobytes(), np.minimum(sizes, 65535).astype(np.uint16).tobytes()))
+        return found
+
+    def shared(self, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Suffixes whose leading bytes occur twice or more: those to compare with other blocks, those
+        of them with hot leading bytes, and those whose surrounding text already occurred earlier in
+        this block."""
+        twice, hot = np.zeros(len(self.at), bool), np.zeros(len(self.at), bool)
         for b, lo, hi in zip(self.buckets, self.cuts, self.cuts[1:]):
-            twice[self.order[lo:hi]] = unpack_bits(answers[int(b)], hi - lo)
+            _, sizes = self.kinds(lo, hi)
+            bits = unpack_bits(answers[int(b)], 2 * len(sizes))
+            twice[self.order[lo:hi]] = np.repeat(bits[:len(sizes)], sizes)
+            hot[self.order[lo:hi]] = np.repeat(bits[len(sizes):], sizes)
         found = np.flatnonzero(twice)
         _, earliest = np.unique(self.around[found], return_index=True)
         fresh = np.zeros(len(found), bool)
         fresh[earliest] = True
-        return found[fresh], found[~fresh]
+        return found[fresh & ~hot[found]], found[fresh & hot[found]], found[~fresh]
+
+    def strings(self, own: np.ndarray) -> np.ndarray:
+        """Positions of all strings that chose these suffixes."""
+        count = self.count[own]
+        ends = np.cumsum(count)
+        return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.first[own] - (ends - count), count)
+
+    def text(self, own: np.ndarray, data: bytes) -> bytes:
+        """The strings that chose these suffixes, overlaps once."""
+        first = self.first[own]
+        return b"".join([data[a:b] for a, b in zip(first.tolist(), (first + self.count[own] + self.length - 1).tolist())])
+
+    def hot_strings(self, hot: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Different strings of the hot suffixes as sorted hashes, the first position of each in this
+        block, and the positions of their later copies."""
+        at = self.strings(hot)
+        hashes, earliest = np.unique(string_hashes(np.frombuffer(self.text(hot, data), np.uint8), self.count[hot], self.length), return_index=True)
+        later = np.ones(len(at), bool)
+        later[earliest] = False
+        return hashes, at[earliest], at[later]
 
     def leading(self, chosen: np.ndarray, data: bytes) -> np.ndarray:
         codes = np.frombuffer(data, np.uint8)
@@ -129,6 +168,32 @@ def dealt(suffixes: Suffixes, chosen: np.ndarray, splitters: np.ndarray, data: b
     return order, part[order][cuts], np.r_[cuts, len(part)]
 
 
+def string_hashes(text: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings in joined runs of text; run i holds ``count[i]`` overlapping strings."""
+    begin = np.cumsum(np.r_[0, count + length - 1])
+    string = np.cumsum(np.r_[0, count])
+    hashes = np.empty(int(string[-1]), U64)
+    step = 1 << 13
+    for lo in range(0, len(count), step):
+        hi = min(lo + step, len(count))
+        sums = prefix_sums(BYTE_VALUES[text[begin[lo]:begin[hi]]])
+        inner = np.arange(string[lo], string[hi]) - np.repeat(string[lo:hi] - begin[lo:hi] + begin[lo], count[lo:hi])
+        hashes[string[lo]:string[hi]] = fixed_hashes(sums, inner, length)
+    return hashes
+
+
+def repeats_of_hashes(rows: pd.DataFrame) -> list[bytes]:
+    """For each block's hashed strings of one group: which occurred earlier in another block."""
+    each = [np.frombuffer(t, U64) for t in rows["texts"]]
+    cuts = np.cumsum([0] + [len(h) for h in each])
+    hashes, block = np.concatenate(each), np.repeat(rows["block"].to_numpy(), np.diff(cuts))
+    keys = np.concatenate([np.frombuffer(k, np.int64) for k in rows["keys"]])
+    order = np.lexsort((block, keys, hashes))
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return [pack_bits(repeated[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
 def repeats_in_range(rows: pd.DataFrame, length: int) -> list[bytes]:
     """For each block's suffixes of one range: which of their strings occurred earlier."""
     count = [np.frombuffer(c, np.uint8).astype(np.int64) for c in rows["counts"]]
@@ -136,18 +201,9 @@ def repeats_in_range(rows: pd.DataFrame, length: int) -> list[bytes]:
     count = np.concatenate(count)
     keys = np.concatenate([np.frombuffer(k, np.int64) for k in rows["keys"]])
     first = np.concatenate([np.frombuffer(f, np.uint32) for f in rows["firsts"]])
-    begin = np.cumsum(np.r_[0, count + length - 1])[:-1]
-    text = np.frombuffer(b"".join(rows["texts"]), np.uint8)
     rank = np.lexsort((first, rows["block"].to_numpy()[owner], keys))
-    hashes = np.empty(int(count.sum()), U64)
+    hashes = string_hashes(np.frombuffer(b"".join(rows["texts"]), np.uint8), count, length)
     string = np.cumsum(np.r_[0, count])
-    step = 1 << 13
-    for lo in range(0, len(count), step):
-        hi = min(lo + step, len(count))
-        base = begin[lo]
-        sums = prefix_sums(BYTE_VALUES[text[base:begin[hi - 1] + count[hi - 1] + length - 1]])
-        inner = np.arange(string[lo], string[hi]) - np.repeat(string[lo:hi] - begin[lo:hi] + base, count[lo:hi])
-        hashes[string[lo]:string[hi]] = fixed_hashes(sums, inner, length)
     ends = np.cumsum(count[rank])
     by_rank = np.arange(len(hashes)) + np.repeat(string[:-1][rank] - (ends - count[rank]), count[rank])
     order = by_rank[np.argsort(hashes[by_rank], kind="stable")]
@@ -170,7 +226,7 @@ def sample_splitters(documents: DataFrame, text: str, ranges: int, length: int,
 
 
 def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = STRING_BYTES,
-                          carried: str | None = None) -> DataFrame:
+                          carried: str | None = None, hot_suffixes: int = HOT_SUFFIXES) -> DataFrame:
     """Drop every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller (integer) key, or in the same document at a
@@ -187,12 +243,14 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     kind = documents.schema[key].dataType.simpleString()
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(Suffixes(rows, n, length).questions(), columns=["bucket", "leads"]).assign(block=block[0])
+        return pd.DataFrame(Suffixes(rows, n, length).questions(), columns=["bucket", "leads", "sizes"]).assign(block=block[0])
 
     def answer(bucket: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         each = [np.frombuffer(x, np.uint32) for x in rows["leads"]]
-        kinds, count = np.unique(np.concatenate(each), return_counts=True)
-        bits = [pack_bits(count[np.searchsorted(kinds, e)] > 1) for e in each]
+        kinds, which = np.unique(np.concatenate(each), return_inverse=True)
+        count = np.bincount(which, np.concatenate([np.frombuffer(x, np.uint16) for x in rows["sizes"]]), minlength=len(kinds))[which]
+        cuts = np.cumsum([0] + [len(e) for e in each])
+        bits = [pack_bits(np.r_[count[a:b] > 1, count[a:b] >= hot_suffixes]) for a, b in zip(cuts, cuts[1:])]
         return pd.DataFrame({"block": rows["block"], "step": 1, "bucket": bucket[0], "bits": bits})
 
     def answers_of(step: int, rows: pd.DataFrame) -> dict[int, bytes]:
@@ -201,7 +259,7 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     def deal(block: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         suffixes = Suffixes(rows, n, length)
         data = b"\n".join(suffixes.block.texts)
-        chosen, _ = suffixes.shared(answers_of(1, answers))
+        chosen, hot, _ = suffixes.shared(answers_of(1, answers))
         order, parts, cuts = dealt(suffixes, chosen, splitters, data)
         last = np.iinfo(np.int64).max
         keys = np.array([last if k is None else k for k in suffixes.block.keys], np.int64)
@@ -210,29 +268,33 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
             own = chosen[order[lo:hi]]
             first, count = suffixes.first[own], suffixes.count[own]
             owner = np.searchsorted(suffixes.begins, first, "right") - 1
-            texts = b"".join([data[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())])
-            found.append((int(part), block[0], keys[owner].tobytes(), first.astype(np.uint32).tobytes(), count.astype(np.uint8).tobytes(), texts))
+            found.append((int(part), block[0], keys[owner].tobytes(), first.astype(np.uint32).tobytes(), count.astype(np.uint8).tobytes(), suffixes.text(own, data)))
+        hashes, at, _ = suffixes.hot_strings(hot, data)
+        owner = np.searchsorted(suffixes.begins, at, "right") - 1
+        _, groups, cuts = bucket_order(hashes, ranges)
+        for group, lo, hi in zip(groups, cuts, cuts[1:]):  # negative numbers, apart from the ranges
+            found.append((-1 - int(group), block[0], keys[owner[lo:hi]].tobytes(), b"", b"", hashes[lo:hi].tobytes()))
         return pd.DataFrame(found, columns=["part", "block", "keys", "firsts", "counts", "texts"])
 
     def compare(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": rows["block"], "step": 2, "bucket": part[0], "bits": repeats_in_range(rows, length)})
+        bits = repeats_of_hashes(rows) if part[0] < 0 else repeats_in_range(rows, length)
+        return pd.DataFrame({"block": rows["block"], "step": 2, "bucket": part[0], "bits": bits})
 
     def remove(block: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         suffixes = Suffixes(rows, n, length)
         data = b"\n".join(suffixes.block.texts)
-        chosen, copies = suffixes.shared(answers_of(1, answers))
+        chosen, hot, copies = suffixes.shared(answers_of(1, answers))
         order, parts, cuts = dealt(suffixes, chosen, splitters, data)
         compared = answers_of(2, answers)
 
-        def strings(own: np.ndarray) -> np.ndarray:
-            count = suffixes.count[own]
-            ends = np.cumsum(count)
-            return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(suffixes.first[own] - (ends - count), count)
-
-        starts = [strings(copies)]
+        hashes, at, later = suffixes.hot_strings(hot, data)
+        starts = [suffixes.strings(copies), later]
         for part, lo, hi in zip(parts, cuts, cuts[1:]):
-            own = strings(chosen[order[lo:hi]])
+            own = suffixes.strings(chosen[order[lo:hi]])
             starts.append(own[unpack_bits(compared[int(part)], len(own))])
+        _, groups, cuts = bucket_order(hashes, ranges)
+        for group, lo, hi in zip(groups, cuts, cuts[1:]):
+            starts.append(at[lo:hi][unpack_bits(compared[-1 - int(group)], hi - lo)])
         gone = covered(np.concatenate(starts), length, len(data) + 1)
         codes, begins, out = np.frombuffer(data, np.uint8), suffixes.begins, []
         for i, (k, raw) in enumerate(zip(suffixes.block.keys, suffixes.block.texts)):
@@ -244,7 +306,7 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
         return table.assign(carried=rows["carried"].to_numpy()[suffixes.block.order]) if carried else table
 
     reply = "block int, step int, bucket int, bits binary"
-    asked = blocks.groupBy("block").applyInPandas(ask, "bucket int, leads binary, block int")
+    asked = blocks.groupBy("block").applyInPandas(ask, "bucket int, leads binary, sizes binary, block int")
     shared = asked.groupBy("bucket").applyInPandas(answer, reply)
     parts = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
         deal, "part int, block int, keys binary, firsts binary, counts binary, texts binary")

@@ -5,9 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from revlens.llm.near_duplicates import similar_groups
-from revlens.llm.repeated_bytes import remove_repeated_bytes
+from revlens.llm.repeated_bytes import Suffixes, remove_repeated_bytes
 from revlens.llm.repeated_passages import remove_repeated_passages
+from revlens.llm.textblocks import bucket_order
 
 
 def texts():
@@ -40,7 +45,8 @@ def words_of(text, lower=False):
     return re.findall(rb"[^\x20\x09-\x0D]+", raw.lower() if lower else raw)
 
 
-def test_repeated_bytes_match_plain_search(spark):
+@pytest.mark.parametrize("hot", [2, 20, 4000])
+def test_repeated_bytes_match_plain_search(spark, hot):
     rows, seen, expected = texts(), set(), {}
     for key, text in rows:
         raw = (text or "").encode()
@@ -51,10 +57,25 @@ def test_repeated_bytes_match_plain_search(spark):
             seen.add(raw[i:i + 100])
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         expected[key] = (len(raw), sum(gone), spans, bytes(b for b, g in zip(raw, gone) if not g))
-    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated_bytes(frame(spark, rows)).collect()}
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated_bytes(frame(spark, rows), hot_suffixes=hot).collect()}
     assert found == expected and sum(v[1] for v in expected.values()) > 10_000
 
 
+def test_strings_around_a_hot_passage_spread_evenly():
+    rng = random.Random(7)
+    noise = lambda: "".join(rng.choice("abcdefgh ") for _ in range(150))
+    passage = noise()
+    rows = pd.DataFrame({"key": range(500), "text": [noise() + passage + noise() for _ in range(500)]})
+    suffixes = Suffixes(rows, 8, 100)
+    lead, copies = np.unique(suffixes.lead, return_counts=True)
+    assert copies.max() >= 500
+    hot = np.flatnonzero(np.isin(suffixes.lead, lead[copies >= 500]))
+    hashes, at, later = suffixes.hot_strings(hot, b"\n".join(suffixes.block.texts))
+    sizes = np.diff(bucket_order(hashes, 8)[2])
+    assert len(sizes) == 8 and sizes.max() < 1.2 * sizes.mean()
+    assert len(np.unique(hashes)) == len(at) and len(at) + len(later) == suffixes.count[hot].sum()
+
+
 def test_repeated_passages_match_plain_search(spark):
     rows, expected = texts(), {}
     words = {key: words_of(text) for key, text in rows}
