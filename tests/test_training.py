@@ -34,12 +34,32 @@ def test_boosted_trees_learn_the_marks_and_reload(spark, marked, tmp_path):
             assert LABELS[p.index(max(p))] == row["label"] and max(p) > 0.6
 
 
-def test_trees_do_not_depend_on_the_number_of_tasks(marked, monkeypatch):
-    alone = boosting.fit_boosted_trees(marked, rounds=1, depth=2).nodes
-    monkeypatch.setattr(boosting, "TASK_BYTES", 4000)
-    spread = boosting.fit_boosted_trees(marked, rounds=1, depth=2).nodes
-    assert alone.drop(columns="value").equals(spread.drop(columns="value"))
-    assert (alone["value"].fillna(0) - spread["value"].fillna(0)).abs().max() < 1e-9
+def test_trees_do_not_depend_on_the_number_of_blocks(marked):
+    heavy = marked.withColumn("weight", F.rand(3) * 5)
+    heavy = heavy.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
+    alone = boosting.fit_boosted_trees(heavy, rounds=4, depth=3, partitions=1).nodes
+    assert len(alone) > 16
+    for blocks in (3, 8, 20):
+        assert alone.equals(boosting.fit_boosted_trees(heavy, rounds=4, depth=3, partitions=blocks).nodes)
+
+
+def test_first_split_is_the_best_of_all(marked):
+    """The root of the first tree for label 0 splits where a search over all features and bins does."""
+    nodes = boosting.fit_boosted_trees(marked, rounds=1, depth=1).nodes
+    root = nodes[(nodes["label_idx"] == 0) & (nodes["node"] == 1)].iloc[0]
+    rows = [(r["label_idx"] == 0, dict(zip(map(int, r["features"].indices), r["features"].values))) for r in marked.collect()]
+    gains = {}
+    for feature in range(5):
+        part = [[0.25 - y, 0.375] for y, values in rows if feature in values]
+        total = [[0.25 - y, 0.375] for y, _ in rows]
+        (g, h), (all_g, all_h) = (map(sum, zip(*x)) for x in (part, total))
+        gains[feature] = g ** 2 / (h + 1) + (all_g - g) ** 2 / (all_h - h + 1) - all_g ** 2 / (all_h + 1)
+    assert root["feature"] == max(gains, key=gains.get)
+
+
+def test_no_training_rows_give_equal_probabilities(marked):
+    model = boosting.fit_boosted_trees(marked.limit(0), rounds=2)
+    assert {tuple(r[p] for p in PROBS) for r in model.probabilities(marked, PROBS).collect()} == {(0.25,) * 4}
 
 
 def test_published_model_scores_like_the_trained_one(spark, data_root, tmp_path):
