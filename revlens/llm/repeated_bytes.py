@@ -42,6 +42,10 @@ from revlens.llm.textblocks import (
 STRING_BYTES = 100
 LEAD_BYTES = 24
 SPLITTER_SAMPLE = 2000
+#: Bytes of text that one task holds. If all of it is hot, each byte needs about 50 more.
+BLOCK_BYTES = 5 << 20
+#: Stands for a null key inside tasks, where nulls would turn large keys into rounded ones.
+LAST_KEY = 2**63 - 1
 #: Suffixes with the same leading bytes from which on their strings are dealt out by hash.
 HOT_SUFFIXES = 4000
 LOW = U64(0xFFFFFFFF)
@@ -237,10 +241,10 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     null keys come last. The string column ``carried`` is returned unchanged as ``carried``;
     other columns are left out.
     """
-    blocks, n = text_blocks(documents, key, text, extra=[F.col(carried).alias("carried")] if carried else [])
+    known = documents.withColumn(key, F.coalesce(F.col(key), F.lit(LAST_KEY)))
+    blocks, n = text_blocks(known, key, text, BLOCK_BYTES, extra=[F.col(carried).alias("carried")] if carried else [])
     ranges = 2 * n
     splitters = sample_splitters(documents, text, ranges, length)
-    kind = documents.schema[key].dataType.simpleString()
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(Suffixes(rows, n, length).questions(), columns=["bucket", "leads", "sizes"]).assign(block=block[0])
@@ -261,8 +265,7 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
         data = b"\n".join(suffixes.block.texts)
         chosen, hot, _ = suffixes.shared(answers_of(1, answers))
         order, parts, cuts = dealt(suffixes, chosen, splitters, data)
-        last = np.iinfo(np.int64).max
-        keys = np.array([last if k is None else k for k in suffixes.block.keys], np.int64)
+        keys = np.array(suffixes.block.keys, np.int64)
         found = []
         for part, lo, hi in zip(parts, cuts, cuts[1:]):
             own = chosen[order[lo:hi]]
@@ -302,7 +305,7 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
             removed = int(np.count_nonzero(own))
             spans = int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])) if removed else 0
             out.append((k, codes[begins[i]:begins[i] + len(raw)][~own].tobytes() if removed else raw, len(raw), removed, spans))
-        table = pd.DataFrame(out, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"]).astype({"key": object})
+        table = pd.DataFrame(out, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"])
         return table.assign(carried=rows["carried"].to_numpy()[suffixes.block.order]) if carried else table
 
     reply = "block int, step int, bucket int, bits binary"
@@ -313,7 +316,8 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     compared = parts.groupBy("part").applyInPandas(compare, reply)
     return (
         blocks.groupBy("block").cogroup(shared.unionByName(compared).groupBy("block"))
-        .applyInPandas(remove, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long" + ", carried string" * bool(carried)).withColumnRenamed("key", key))
+        .applyInPandas(remove, "key long, kept binary, n_bytes long, n_removed long, n_spans long" + ", carried string" * bool(carried))
+        .withColumn("key", F.nullif("key", F.lit(LAST_KEY)).cast(documents.schema[key].dataType)).withColumnRenamed("key", key))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,9 @@ def test_checksum_of_kept_text_is_stable(spark):
     rows = texts()
     digest = lambda: hashlib.sha256("".join(sorted(r["kept"] for r in remove_repeated_passages(frame(spark, rows)).collect())).encode()).hexdigest()
     assert digest() == digest()
+
+
+def test_large_keys_beside_a_null_key_stay_exact(spark):
+    rows = [(None, "b" * 150), (2**60 + 1, "a" * 150), (2**60 + 3, "a" * 150 + "x"), (2**60 + 5, None)]
+    found = {r["doc_id"]: r["n_removed"] for r in remove_repeated_bytes(frame(spark, rows)).collect()}
+    assert found == {None: 149, 2**60 + 1: 149, 2**60 + 3: 150, 2**60 + 5: 0}
