@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions import text as txt
 from revlens.operators import drift as dr
 from revlens.operators import scoring as sc
 from revlens.plans import prepare
@@ -167,6 +168,43 @@ def drift_report(spark: SparkSession, data_dir: str, store: str | None = None, r
         F.lit(None if alert is None else bool(alert["alert"])).cast("boolean").alias("label_alert"))
 
 
+def compare_tables(spark: SparkSession, baseline: DataFrame, current: DataFrame, model: sc.TermModel, store: str,
+                   threshold: float = dr.DRIFT_THRESHOLD) -> DataFrame:
+    """Drift between any two tables of (review_id, text, label), the key unique in each.
+
+    Compared are the text features, the model's confidence and predicted label, and the label,
+    each by the test that suits its values; nothing if a side is empty. One row per column, with the
+    dataset's result on every row; the summary is appended to ``store`` for the service to read.
+    """
+    sides = [side.select("review_id", "text", "label", *txt.text_features(F.col("text"))) for side in (baseline, current)]
+    columns, *wide = dr.drift_columns(*sides, baseline_scored=sc.score_for_drift(sides[0], model),
+                                      current_scored=sc.score_for_drift(sides[1], model))
+    values = dr.long_values(columns, *wide).persist()
+    both = values.select("side").distinct().count() == 2
+    results = dr.column_tests(values) if both else []
+    drift = dr.dataset_drift(results, *[side.count() for side in wide], threshold)
+    for held in (values, *wide):
+        held.unpersist()
+    alert = dr.label_drift_alert(dr.label_drift(*sides)).first()
+    write_summary(spark, store, dr.summary_record(drift, alert.asDict() if alert else None, dt.datetime.now(dt.timezone.utc)))
+    return dr.tests_frame(spark, results).select(
+        "column", "test", "stat", "drifted", F.lit(float(drift["drift_score"])).alias("drift_score"),
+        F.lit(bool(drift["drift_detected"])).alias("drift_detected"))
+
+
+def training_serving_drift(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None, current: DataFrame | None = None,
+                           store: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Whether the texts the service is sent still look like the reviews the model learns from.
+
+    Default sides: all labelled reviews, and all logged predictions with their served labels."""
+    if baseline is None:
+        baseline = prepare.prepare_labelled_reviews(spark, data_dir)
+    if current is None:
+        current = read_table(spark, data_dir, "api_predictions").select(F.col("prediction_id").alias("review_id"), "text", "label")
+    model = sc.load_term_model(read_table(spark, data_dir, "model_terms"), run_id)
+    return compare_tables(spark, baseline, current, model, store or work_path(spark, "drift-summaries"))
+
+
 def latest_drift_summary(spark: SparkSession, store: str) -> DataFrame:
     """The most recent summary in ``store``, or the defaults when there is none."""
     return dr.latest_summary(read_summaries(spark, store), spark)

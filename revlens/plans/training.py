@@ -23,6 +23,7 @@ from revlens.operators import sampling as smp
 from revlens.operators import scoring as sc
 from revlens.operators import svm
 from revlens.operators import tfidf as tf
+from revlens.operators.wordvectors import fit_word_vectors
 from revlens.plans import prepare
 from revlens.session import copy_folder, work_path
 from revlens.sources.tables import read_if_written, read_table
@@ -162,6 +163,47 @@ def publish_trained_model(spark: SparkSession, data_dir: str, out: str | None =
     return published.filter(F.col("run_id") == run_id)
 
 
+def usable_corrections(feedback: DataFrame) -> DataFrame:
+    """(text, label) of each distinct submission whose correction is exactly a label and whose
+    cleaned text is long enough to learn from."""
+    rows = feedback.distinct().where(F.col("correct").isin(*LABELS)).select("text", F.col("correct").alias("label"))
+    return prepare.clean_rows(rows)
+
+
+def retrain_with_feedback(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train the TF-IDF logistic model with and without the users' corrections and keep the better one.
+
+    Both are judged on the test reviews; corrections only ever join the training rows. Predictions
+    and run records are written under ``out``, and the chosen model (the one without corrections on a
+    tie) is added to the store ``{out}/model_terms.parquet`` that the scoring jobs read.
+    """
+    out = out or work_path(spark, "retrained")
+    docs = _docs(spark, data_dir)
+    lowest = docs.agg(F.least(F.min("review_id"), F.lit(0))).first()[0] or 0
+    numbered = usable_corrections(read_table(spark, data_dir, "review_feedback")).select(
+        (F.lit(lowest - 1) - F.monotonically_increasing_id()).alias("review_id"), F.lit("train").alias("split"), "label", "text")
+    corrections = prepare.write_table(numbered, f"{out}/corrections")
+    rows, models = [], []
+    for name, table in (("reviews", docs), ("reviews_and_feedback", docs.unionByName(corrections))):
+        started = dt.datetime.now(dt.timezone.utc)
+        feats, vocab = tfidf_dataset(table, F.col("split") == "train")
+        model, preds = _fit_predict("tfidf_lr", feats, F.col("split") == "train", F.col("split") == "test")
+        metrics = ev.metrics_row(prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions-{name}"))
+        n_train = feats.where(F.col("split") == "train").count()
+        run_id = _record_run(spark, out, f"tfidf_lr_{name}", metrics, n_train, started, "class_weight", True, extra={"rows": name})
+        rows.append((name, n_train, metrics["rows"], metrics["accuracy"], metrics["f1_weighted"], metrics["f1_macro"]))
+        models.append(sc.as_model_terms(model, prepare.write_table(vocab, f"{out}/vocabulary-{name}"), run_id))
+        feats.unpersist()
+        vocab.unpersist()
+    best = int(rows[1][4] > rows[0][4])
+    store = f"{out}/model_terms.parquet"
+    if read_if_written(spark, store) is None:
+        read_table(spark, data_dir, "model_terms").write.parquet(store)
+    models[best].write.mode("append").parquet(store)
+    return spark.createDataFrame([(*row, i == best) for i, row in enumerate(rows)],
+                                 "fit STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, f1_weighted DOUBLE, f1_macro DOUBLE, chosen BOOLEAN")
+
+
 def calibrate_svm_scores(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     """Calibrated one-vs-rest SVM probabilities of every test review."""
     feats, _ = tfidf_dataset(_docs(spark, data_dir), F.col("split") == "train")
@@ -218,12 +260,12 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word2vec_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _docs(spark, data_dir).filter(F.col("split") == "train")
-    return md.word_vectors(md.fit_word2vec(train))
+    return fit_word_vectors(train)
 
 
 def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
-    vectors = md.word_vectors(md.fit_word2vec(docs.filter(F.col("split") == "train"))).persist()
+    vectors = fit_word_vectors(docs.filter(F.col("split") == "train")).persist()
     return md.mean_word_vectors(docs, vectors)
 
 
@@ -234,8 +276,7 @@ def _w2v_predictions(docs: DataFrame, fit_rows, score_rows, C: float = 1.0, seed
     from revlens.operators.neighbors import smote
 
     train = docs.filter(fit_rows)
-    w2v = md.fit_word2vec(train, seed=seed)
-    vectors = md.word_vectors(w2v).persist()
+    vectors = fit_word_vectors(train, seed=seed).persist()
     emb = md.mean_word_vectors(docs, vectors).join(docs.select("review_id", "label", "_fit", "_score"), "review_id")
     emb = emb.persist()
     train_emb = emb.filter("_fit").select(F.col("review_id").alias("vec_id"), "label", "embedding")
@@ -248,7 +289,7 @@ def _w2v_predictions(docs: DataFrame, fit_rows, score_rows, C: float = 1.0, seed
     test = emb.filter("_score").select("review_id", "label", array_to_vector("embedding").alias("features"))
     preds = md.predict_logistic(model, test)
     if out is not None:
-        w2v.write().overwrite().save(f"{out}/word2vec")
+        vectors.write.mode("overwrite").parquet(f"{out}/word_vectors")
         model.write().overwrite().save(f"{out}/model")
     return preds, before, after
 
