@@ -175,6 +175,7 @@ def compare_tables(spark: SparkSession, baseline: DataFrame, current: DataFrame,
     Compared are the text features, the model's confidence and predicted label, and the label,
     each by the test that suits its values; nothing if a side is empty. One row per column, with the
     dataset's result on every row; the summary is appended to ``store`` for the service to read.
+    A chi-square statistic is null if the baseline lacks a value that the current side has.
     """
     sides = [side.select("review_id", "text", "label", *txt.text_features(F.col("text"))) for side in (baseline, current)]
     columns, *wide = dr.drift_columns(*sides, baseline_scored=sc.score_for_drift(sides[0], model),
@@ -188,8 +189,8 @@ def compare_tables(spark: SparkSession, baseline: DataFrame, current: DataFrame,
     alert = dr.label_drift_alert(dr.label_drift(*sides)).first()
     write_summary(spark, store, dr.summary_record(drift, alert.asDict() if alert else None, dt.datetime.now(dt.timezone.utc)))
     return dr.tests_frame(spark, results).select(
-        "column", "test", "stat", "drifted", F.lit(float(drift["drift_score"])).alias("drift_score"),
-        F.lit(bool(drift["drift_detected"])).alias("drift_detected"))
+        "column", "test", F.nullif("stat", F.lit(float("inf"))).alias("stat"), "drifted",
+        F.lit(float(drift["drift_score"])).alias("drift_score"), F.lit(bool(drift["drift_detected"])).alias("drift_detected"))
 
 
 def training_serving_drift(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None, current: DataFrame | None = None,

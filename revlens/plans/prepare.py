@@ -16,7 +16,7 @@ from revlens import LABELS
 from revlens.functions import text as txt
 from revlens.operators import reviews as rv
 from revlens.operators.sampling import SEED, sample_by_rating, stratified_split
-from revlens.session import work_path
+from revlens.session import file_stamps, work_path
 from revlens.sources.tables import read_table
 
 LABELLED_COLUMNS = ["review_id", "text", "rating", "verified_purchase", "label"]
@@ -125,9 +125,10 @@ def split_table(spark: SparkSession, data_dir: str, cleaner: str = "basic") -> D
     """The written output of :func:`preprocess_and_split`, with the review time.
 
     Later stages of the same application read the table written the first
-    time instead of preparing it again.
+    time instead of preparing it again, unless the reviews' files have changed.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cleaner)
+    files = file_stamps(spark, f"{data_dir.rstrip('/')}/reviews_raw.parquet")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cleaner, files)
     path = _SPLITS.get(key)
     if path is not None:
         try:

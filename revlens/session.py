@@ -53,3 +53,10 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     old, new = fs.Path(source), fs.Path(target)
     fs.FileUtil.copy(old.getFileSystem(conf), old, new.getFileSystem(conf), new, False, True, conf)
+
+
+def file_stamps(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of the files at a path, to tell whether a table has changed."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
