@@ -14,31 +14,39 @@ import numpy as np
 def ks_two_sample_pvalue(d: float, m: int, n: int) -> float:
     """Exact two-sided P(D >= d) for samples of sizes m and n from one continuous law.
 
-    Counts the share of monotone lattice paths from (0, 0) to (m, n) that
-    stay strictly inside |i/m - j/n| < d; the p-value is the rest. Memory
-    depends on the smaller sample only.
+    An ordering of both samples is a lattice path from (0, 0) to (m, n); the p-value is the share
+    of paths that leave the band |i/m - j/n| < d. The band's whole-numbered limits for i, the rank in
+    the smaller sample, change at most 2m times, and all steps between two changes are taken at once.
+    Time and memory therefore depend on the smaller sample only.
     """
     if m <= 0 or n <= 0:
         return 1.0
     if m > n:
         m, n = n, m
     g = math.gcd(m, n)
-    lcm = m // g * n
-    h = int(round(d * lcm))
-    if h <= 0:
+    bound = int(round(d * (m // g * n))) * g  # a path leaves the band where |i*n - j*m| >= bound
+    if bound <= 0:
         return 1.0
-    bound = h * g  # |i*n - j*m| >= bound means the path touched the boundary
+    lowest = lambda j: max(0, (j * m - bound) // n + 1)
+    highest = lambda j: min(m, (j * m + bound - 1) // n)
+    rises = {-((bound - 1 - i * n) // m) for i in range(m + 1)} | {-((-bound - i * n) // m) for i in range(m + 1)}
+    changes = sorted({j for j in rises if 1 < j <= n} | {1, n + 1})
 
-    # Step k holds the paths to (i, k - i) that stayed inside, as a share of all C(k, i) paths.
-    i = np.arange(m + 1)
-    share = np.zeros(m + 1)
-    share[0] = 1.0
-    for k in range(1, m + n + 1):
-        j = k - i
-        from_left = np.append(0.0, share[:-1]) * i
-        share = (from_left + share * j) / k
-        share[(j < 0) | (j > n) | (np.abs(i * n - j * m) >= bound)] = 0.0
-    return min(1.0, max(0.0, 1.0 - float(share[m])))
+    # paths[i - low] weighs the paths that leave column j at height i. Each step up counts p and each
+    # step right 1 - p, which keeps the sums near 1 without changing any share.
+    p = m / (m + n)
+    low, paths = 0, p ** np.arange(highest(0) + 1.0)
+    for j, after in zip(changes, changes[1:]):
+        start, stop, right = lowest(j), highest(j), after - j
+        paths = paths[start - low:]
+        if not len(paths):
+            return 1.0
+        up = np.arange(1.0, stop - start + 1)
+        ways = np.exp(right * math.log1p(-p) + np.cumsum(np.log(np.append(1.0, (right + up - 1) / up * p))))
+        low, paths = start, np.convolve(paths, ways)[:stop - start + 1]
+    i = np.arange(1.0, m + 1)
+    every_path = math.exp(math.fsum(np.log((n + i) / i * p)) + n * math.log1p(-p))
+    return min(1.0, max(0.0, 1.0 - float(paths[m - low]) / every_path))
 
 
 def _gamma_q(s: float, x: float) -> float:

@@ -292,36 +292,53 @@ def _running_total(df: DataFrame, order: str, value: str, block: str, out: str)
               .drop("_in", "_off"))
 
 
-def requests_in_flight(requests: DataFrame, tick_seconds: int = SLOT_SECONDS) -> DataFrame:
-    """In-flight requests at every tick: ts <= t < ts + duration; null never ends."""
-    spark = requests.sparkSession
+def _flight_ticks(tick_seconds: int) -> tuple[Column, Column]:
+    """Numbers of the first tick that a request is in flight at, and of the first one that it no longer is."""
     step = tick_seconds * 1_000_000
-    req = distinct_requests(requests.select("request_id", "ts", "duration"))
-    start_us = F.unix_micros("ts")
-    end_us = start_us.cast("double") + F.col("duration") * F.lit(1e6)
-    first_tick = F.ceil(start_us / F.lit(step)).cast("long")
-    end_tick = F.ceil(end_us / F.lit(float(step))).cast("long")
-    events = req.select(first_tick.alias("_t1"),
-                        F.when(F.col("duration").isNotNull(), end_tick).alias("_t2"),
-                        F.col("duration"))
-    live = events.filter(F.col("duration").isNull() | (F.col("_t2") > F.col("_t1")))
-    deltas = (live.select(F.explode(F.array(
-                  F.struct(F.col("_t1").alias("tick"), F.lit(1).alias("d")),
-                  F.struct(F.col("_t2").alias("tick"), F.lit(-1).alias("d")))).alias("e"))
-                  .select("e.*").filter(F.col("tick").isNotNull())
-                  .groupBy("tick").agg(F.sum("d").alias("delta")))
-    bounds = req.agg(F.floor(F.min(start_us) / F.lit(step)).cast("long").alias("lo"),
-                     F.max(F.when(F.col("duration").isNotNull(), end_tick)).alias("hi"),
-                     F.ceil(F.max(start_us) / F.lit(step)).cast("long").alias("hi_ts")).first()
-    if bounds is None or bounds["lo"] is None:
+    end_us = F.unix_micros("ts").cast("double") + F.col("duration") * F.lit(1e6)
+    return F.ceil(F.unix_micros("ts") / F.lit(step)).cast("long"), F.ceil(end_us / F.lit(float(step))).cast("long")
+
+
+def flight_changes(requests: DataFrame, tick_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """(tick, delta): how many more requests are in flight at each tick than at the one before.
+
+    Takes one row per request. The changes of separate parts of a log add up to those of the whole.
+    """
+    first, end = _flight_ticks(tick_seconds)
+    live = requests.select(first.alias("_t1"), end.alias("_t2")).filter(F.col("_t2").isNull() | (F.col("_t2") > F.col("_t1")))
+    return (live.select(F.explode(F.array(
+                F.struct(F.col("_t1").alias("tick"), F.lit(1).alias("delta")),
+                F.struct(F.col("_t2").alias("tick"), F.lit(-1).alias("delta")))).alias("e"))
+                .select("e.*").filter(F.col("tick").isNotNull())
+                .groupBy("tick").agg(F.sum("delta").alias("delta")))
+
+
+def flight_span(requests: DataFrame, tick_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """One row: the tick at or before the first start, and those that end the log with and without durations."""
+    first, end = _flight_ticks(tick_seconds)
+    step = F.lit(tick_seconds * 1_000_000)
+    return requests.agg(F.floor(F.min(F.unix_micros("ts")) / step).cast("long").alias("first"),
+                        F.max(end).alias("last_end"), F.max(first).alias("last_start"))
+
+
+def in_flight_at_ticks(changes: DataFrame, span: DataFrame, tick_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """Requests in flight at every tick, zeros included, from (tick, delta) and :func:`flight_span` rows."""
+    spark = changes.sparkSession
+    ends = span.agg(F.min("first"), F.max("last_end"), F.max("last_start")).first()
+    if ends[0] is None:
         return spark.createDataFrame([], "tick TIMESTAMP, in_flight BIGINT")
-    lo = bounds["lo"]
-    hi = bounds["hi"] if bounds["hi"] is not None else bounds["hi_ts"]
-    ticks = spark.range(lo, hi + 1).select(F.col("id").alias("tick"))
-    grid = ticks.join(deltas, "tick", "left").fillna(0, ["delta"]) \
+    last = ends[1] if ends[1] is not None else ends[2]
+    ticks = spark.range(ends[0], last + 1).select(F.col("id").alias("tick"))
+    grid = ticks.join(changes, "tick", "left").fillna(0, ["delta"]) \
                 .withColumn("_day", F.floor(F.col("tick") * F.lit(tick_seconds) / F.lit(86400)))
     run = _running_total(grid, "tick", "delta", "_day", "in_flight")
-    return run.select(F.timestamp_micros(F.col("tick") * F.lit(step)).alias("tick"), "in_flight")
+    return run.select(F.timestamp_micros(F.col("tick") * F.lit(tick_seconds * 1_000_000)).alias("tick"), "in_flight")
+
+
+def requests_in_flight(requests: DataFrame, tick_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """In-flight requests at every tick: ts <= t < ts + duration; null never ends."""
+    req = distinct_requests(requests.select("request_id", "ts", "duration"))
+    return in_flight_at_ticks(flight_changes(req, tick_seconds), flight_span(req, tick_seconds), tick_seconds)
 
 
 # ---------------------------------------------------------------- KPIs

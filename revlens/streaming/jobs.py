@@ -27,6 +27,8 @@ from revlens.operators import scoring as sc
 from revlens.session import work_path
 
 WATERMARK = "3 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,14 +44,27 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files
     return reader.parquet(f"{folder}/{table}.parquet*")
 
 
-def _write_batches(df: DataFrame, sink: str, checkpoint: str, mode: str = "update", process=None) -> None:
+def _write_batches(df: DataFrame, sink: str, checkpoint: str, mode: str = "update", process=None,
+                   state_on_disk: bool = False) -> None:
+    """Run the stream over all that is there and write each batch to ``sink``, or to the tables
+    that ``process(batch)`` names. ``state_on_disk`` keeps state in RocksDB and not in executor memory."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = process(batch, batch_id) if process else {sink: batch}
-        for path, frame in out.items():
+        if process:
+            batch = batch.persist()
+        for path, frame in (process(batch) if process else {sink: batch}).items():
             frame.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-               .foreachBatch(write).trigger(availableNow=True).start())
+        if process:
+            batch.unpersist()
+
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    if state_on_disk:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings that it starts with
+        query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                   .foreachBatch(write).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
@@ -165,6 +180,32 @@ def stream_latency_quantiles(spark: SparkSession, data_dir: str, out: str | None
     return latency_quantiles(spark, out)
 
 
+# ---------------------------------------------------------------- in flight
+
+def run_requests_in_flight(spark: SparkSession, folder: str, out: str) -> None:
+    """Write how each batch of the log changes the number of requests in flight.
+
+    Changes add up over batches, so a request that runs on for days needs no state; only request ids
+    are remembered, for as long as the watermark lets copies in.
+    """
+    src = read_stream(spark, folder, "api_requests", schemas.API_REQUESTS).select("request_id", "ts", "duration")
+    requests = src.withWatermark("ts", WATERMARK).dropDuplicates(["request_id", "ts"])
+    _write_batches(requests, f"{out}/changes", f"{out}/checkpoint", mode="append", process=lambda batch: {
+        f"{out}/changes": mon.flight_changes(batch), f"{out}/span": mon.flight_span(batch)})
+
+
+def requests_in_flight(spark: SparkSession, out: str) -> DataFrame:
+    changes = spark.read.parquet(f"{out}/changes").groupBy("tick").agg(F.sum("delta").alias("delta"))
+    return mon.in_flight_at_ticks(changes, spark.read.parquet(f"{out}/span"))
+
+
+def stream_requests_in_flight(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Requests in flight at every 15-second tick, kept by a stream."""
+    out = out or work_path(spark, "stream-in-flight")
+    run_requests_in_flight(spark, data_dir, out)
+    return requests_in_flight(spark, out)
+
+
 # ---------------------------------------------------------------- scoring
 
 SCORED = ["review_id", "status", "label", "confidence", *sc.PROBS, "is_reliable"]
@@ -175,18 +216,19 @@ def run_score_reviews(spark: SparkSession, folder: str, model: sc.TermModel, out
 
     A review delivered again is dropped by the stream's de-duplication state
     (copies share the id, and late copies must not be lost, so this state is
-    kept per id rather than bounded by time).
+    kept per id rather than bounded by time, and on disk as it only grows).
     """
     src = read_stream(spark, folder, "reviews_raw", schemas.REVIEWS_RAW, files_per_batch=1).dropDuplicates(["review_id"])
+    checked_reviews = rv.validate_inputs(src.select("review_id", "text", "verified_purchase"))
 
-    def process(batch: DataFrame, batch_id: int) -> dict:
-        checked = rv.validate_inputs(batch.select("review_id", "text", "verified_purchase")).persist()
+    def process(checked: DataFrame) -> dict:
         valid = checked.filter(F.col("status") == "valid")
         pred = sc.rounded_prediction(sc.predict(valid, model)).withColumn("status", F.lit("scored"))
         rejected = checked.filter(F.col("status") != "valid").select("review_id", "status", "text")
         return {f"{out}/predictions": pred.select(*SCORED), f"{out}/quarantine": rejected}
 
-    _write_batches(src, f"{out}/predictions", f"{out}/checkpoint", mode="append", process=process)
+    _write_batches(checked_reviews, f"{out}/predictions", f"{out}/checkpoint", mode="append", process=process,
+                   state_on_disk=True)
 
 
 def scored_reviews(spark: SparkSession, out: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Label drift, promotion decisions, split quotas and drift statistics."""
 
 import datetime as dt
+from bisect import bisect_left
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +89,13 @@ def test_split_quota_example():
 def test_ks_exact_small_cases():
     assert stats.ks_two_sample_pvalue(1.0, 5, 5) == pytest.approx(2 / 252)
     assert stats.ks_two_sample_pvalue(0.5, 10, 10) == pytest.approx(0.16782134, abs=1e-7)
+    for m, n in [(1, 6), (3, 5), (4, 6), (6, 3)]:
+        places = list(combinations(range(m + n), m))
+        gaps = [max(abs(bisect_left(mine, k) / m - (k - bisect_left(mine, k)) / n) for k in range(m + n + 1)) for mine in places]
+        for d in set(gaps):
+            assert stats.ks_two_sample_pvalue(d, m, n) == pytest.approx(sum(g >= d - 1e-9 for g in gaps) / len(places))
+    # A large second sample acts like the limit law of one sample.
+    assert stats.ks_two_sample_pvalue(0.043, 1000, 10_000_000) == pytest.approx(stats.ks_two_sample_pvalue(0.043, 1000, 10**9), abs=1e-3)
 
 
 def test_chi2_and_normal():

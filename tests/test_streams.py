@@ -1,10 +1,14 @@
 """Streams equal the batch jobs and survive a restart without double counting."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from revlens import schemas
 from revlens.operators import monitoring as mon
 from revlens.plans import monitoring as plans
 from revlens.streaming import jobs
@@ -51,6 +55,25 @@ def test_parts_finished_out_of_order_lose_nothing(spark, sf001):
         assert stream(spark, folder).count() == batch(spark, sf001).count()
 
 
+def test_requests_in_flight_after_a_restart(spark, tmp_path):
+    """Made-up log: late lines, copies on both sides of the restart, requests without an end."""
+    start = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(4)
+    lengths = [None, -3.0, 0.0, 2.5, 15.0, 40.0, 4000.0]
+    rows = [(i, start + dt.timedelta(seconds=30 * i + rng.randrange(-3000, 3000)), rng.choice(lengths)) for i in range(900)]
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for number, part in enumerate([rows[:400], rows[380:700] + rows[395:399], rows[700:]]):
+        log = spark.createDataFrame(part, "request_id long, ts timestamp, duration double")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schemas.API_REQUESTS) if f.name not in log.columns]
+        log.select("*", *others).write.parquet(f"{folder}/api_requests.parquet{number}")
+        jobs.run_requests_in_flight(spark, folder, out)
+    jobs.run_requests_in_flight(spark, folder, out)
+    got = {r["tick"].timestamp(): r["in_flight"] for r in jobs.requests_in_flight(spark, out).collect()}
+    spans = [(ts.timestamp(), None if d is None else ts.timestamp() + d) for _, ts, d in rows]
+    first, last = min(a for a, _ in spans) // 15 * 15, -(-max(b for _, b in spans if b is not None) // 15) * 15
+    assert got == {t: sum(a <= t and (b is None or t < b) for a, b in spans) for t in range(int(first), int(last) + 1, 15)}
+
+
 def _files(path):
     return [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
 
