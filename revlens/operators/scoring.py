@@ -100,17 +100,23 @@ def scores(df: DataFrame, key: str, text: Column, model: TermModel, carry: list[
     return agg.select(key, *carry, *[c.alias(f"s{i}") for i, c in enumerate(cols)])
 
 
+def top_label(s: list[Column]) -> Column:
+    """Label of the highest score, the first of equal ones."""
+    top = F.greatest(*s)
+    label = F.lit(LABELS[-1])
+    for i in reversed(range(len(LABELS) - 1)):
+        label = F.when(s[i] == top, F.lit(LABELS[i])).otherwise(label)
+    return label
+
+
 def with_probabilities(df: DataFrame) -> DataFrame:
     """Softmax of s0..s3 into p_*, label (first of the maximum) and confidence."""
     s = [F.col(f"s{i}") for i in range(len(LABELS))]
     top = F.greatest(*s)
     e = [F.exp(x - top) for x in s]
     total = e[0] + e[1] + e[2] + e[3]
-    label = F.lit(LABELS[-1])
-    for i in reversed(range(len(LABELS) - 1)):
-        label = F.when(s[i] == top, F.lit(LABELS[i])).otherwise(label)
     out = df.select("*", *[(e[i] / total).alias(PROBS[i]) for i in range(len(LABELS))])
-    return out.withColumn("label", label).withColumn("confidence", F.lit(1.0) / total) \
+    return out.withColumn("label", top_label(s)).withColumn("confidence", F.lit(1.0) / total) \
               .drop(*[f"s{i}" for i in range(len(LABELS))])
 
 
@@ -156,6 +162,25 @@ def score_for_drift(df: DataFrame, model: TermModel, key: str = "review_id", by_
     return scored.select(key, F.col("label").alias("prediction"), "confidence")
 
 
+def scored_terms(df: DataFrame, model: TermModel, key: str, carry: list[str] = (), by_key: bool = False) -> DataFrame:
+    """Every known term of each text ``_t``: its normalised weight ``w``, coefficients and the text's scores s0..s3."""
+    w = weighted_terms(term_rows(df, key, F.col("_t"), list(carry), by_key), model).filter(F.col("idf").isNotNull())
+    per = Window.partitionBy(key)
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(per))
+    s = [F.lit(model.intercepts[i]) + F.sum(F.col("w") * F.col(c)).over(per) / norm for i, c in enumerate(COEF)]
+    return w.select(key, *carry, "term", (F.col("w") / norm).alias("w"), *COEF, *[x.alias(f"s{i}") for i, x in enumerate(s)])
+
+
+def label_terms(df: DataFrame, model: TermModel, label: str, key: str = "review_id", text: str = "text_valid",
+                verified: str = "verified", carry: list[str] = (), profile: str = "serve", by_key: bool = False) -> DataFrame:
+    """(key, carry..., term, contribution): the terms that speak for ``label`` in the texts predicted to have it."""
+    live = df.filter(~rules.is_spam(F.col(text), F.col(verified), profile)).select(key, *carry, F.col(text).alias("_t"))
+    predicted = top_label([F.col(f"s{i}") for i in range(len(LABELS))])
+    coef = F.col(COEF[LABELS.index(label)])
+    found = scored_terms(live, model, key, carry, by_key).filter((predicted == label) & (coef > 0))
+    return found.select(key, *carry, "term", (F.col("w") * coef).alias("contribution"))
+
+
 def explain_terms(df: DataFrame, model: TermModel, key: str = "review_id", text: str = "text_valid",
                   verified: str = "verified", top: int = 5, profile: str = "serve", by_key: bool = False) -> DataFrame:
     """Top terms pushing the predicted class up (positive) and down (negative).
@@ -164,16 +189,12 @@ def explain_terms(df: DataFrame, model: TermModel, key: str = "review_id", text:
     coefficient; at most ``top`` per direction, ties by term.
     """
     live = df.filter(~rules.is_spam(F.col(text), F.col(verified), profile)).select(key, F.col(text).alias("_t"))
-    w = weighted_terms(term_rows(live, key, F.col("_t"), by_key=by_key), model).filter(F.col("idf").isNotNull())
-    per = Window.partitionBy(key)
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(per))
-    s = [F.lit(model.intercepts[i]) + F.sum(F.col("w") * F.col(c)).over(per) / norm for i, c in enumerate(COEF)]
-    w = w.select(key, "term", "w", *COEF, norm.alias("_norm"), *[x.alias(f"s{i}") for i, x in enumerate(s)])
+    w = scored_terms(live, model, key, by_key=by_key)
     top_s = F.greatest(*[F.col(f"s{i}") for i in range(len(LABELS))])
     coef = F.col(COEF[-1])
     for i in reversed(range(len(LABELS) - 1)):
         coef = F.when(F.col(f"s{i}") == top_s, F.col(COEF[i])).otherwise(coef)
-    contrib = w.select(key, "term", (F.col("w") / F.col("_norm") * coef).alias("_c")) \
+    contrib = w.select(key, "term", (F.col("w") * coef).alias("_c")) \
                .filter(F.col("_c") != 0) \
                .withColumn("direction", F.when(F.col("_c") > 0, F.lit("positive")).otherwise(F.lit("negative")))
     # One sort per review and direction: strongest first, ties by term.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import text as txt
+from revlens.functions.terms import terms
 from revlens.operators import drift as dr
 from revlens.operators import scoring as sc
 from revlens.plans import prepare
@@ -206,6 +207,24 @@ def training_serving_drift(spark: SparkSession, data_dir: str, baseline: DataFra
     return compare_tables(spark, baseline, current, model, store or work_path(spark, "drift-summaries"))
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per term, its share of the labelled reviews' texts and of the served texts, and whether the model knows it."""
+    model = sc.load_term_model(read_table(spark, data_dir, "model_terms"), run_id)
+    return term_shares(prepare.prepare_labelled_reviews(spark, data_dir), read_table(spark, data_dir, "api_predictions")) \
+        .join(model.terms.select("term", F.lit(True).alias("known")).distinct(), "term", "left").fillna(False, ["known"])
+
+
+def term_shares(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Per term, the texts of each side that hold it, their shares, and the gap between these."""
+    sides = {"baseline": baseline, "current": current}
+    held = [side.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term"), F.lit(name).alias("side"))
+            for name, side in sides.items()]
+    counts = held[0].unionByName(held[1]).groupBy("term").agg(
+        *[F.count_if(F.col("side") == name).alias(f"{name}_texts") for name in sides])
+    shares = [(F.col(f"{name}_texts") / F.lit(float(max(side.count(), 1)))).alias(f"{name}_share") for name, side in sides.items()]
+    return counts.select("*", *shares).withColumn("gap", F.col("current_share") - F.col("baseline_share"))
+
+
 def latest_drift_summary(spark: SparkSession, store: str) -> DataFrame:
     """The most recent summary in ``store``, or the defaults when there is none."""
     return dr.latest_summary(read_summaries(spark, store), spark)

@@ -19,6 +19,13 @@ def production_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "model_promotions"))
 
 
+def promotion_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The promotions recorded at ``path``, which starts with the folder's history."""
+    if read_if_written(spark, path) is None:
+        read_table(spark, data_dir, "model_promotions").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def promote_best_model(spark: SparkSession, data_dir: str, threshold: float = rn.THRESHOLD,
                        store: str | None = None, models: str | None = None) -> DataFrame:
     """Gate every experiment's best run against production and record promotions.
@@ -31,10 +38,7 @@ def promote_best_model(spark: SparkSession, data_dir: str, threshold: float = rn
     store = store or work_path(spark, "promotions")
     runs = read_table(spark, data_dir, "training_runs")
     history_path = f"{store}/promotions"
-    history = read_if_written(spark, history_path)
-    if history is None:  # first run: start from the folder's history
-        read_table(spark, data_dir, "model_promotions").write.parquet(history_path)
-        history = spark.read.parquet(history_path)
+    history = promotion_history(spark, data_dir, history_path)
     # Decisions are written before the history changes, so appending to it
     # cannot alter them.
     decided_path = work_path(spark, f"{store.rstrip('/').rsplit('/', 1)[-1]}-decisions")

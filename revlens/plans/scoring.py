@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens import LABELS
@@ -49,6 +49,37 @@ def product_sentiment_report(spark: SparkSession, data_dir: str, run_id: str | N
         F.avg(F.when(rated, F.col("rating"))).alias("mean_rating"))
 
 
+def product_complaints(spark: SparkSession, data_dir: str, run_id: str | None = None, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` terms that weigh most in the reviews predicted to be negative."""
+    raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text", "verified_purchase", "parent_asin"])
+    valid = rv.validate_inputs(raw).filter(F.col("status") == "valid")
+    found = sc.label_terms(valid, term_model(spark, data_dir, run_id), "NEGATIF", carry=["parent_asin"], by_key=True)
+    # A product has at most one row for each term of the model from here on.
+    summed = found.groupBy("parent_asin", "term").agg(F.count(F.lit(1)).alias("reviews"),
+                                                      F.bround(F.sum("contribution"), 4).alias("contribution"))
+    strongest = Window.partitionBy("parent_asin").orderBy(F.desc("contribution"), "term")
+    ranked = summed.withColumn("rank", F.row_number().over(strongest)).filter(F.col("rank") <= k)
+    return ranked.select("parent_asin", "rank", "term", "reviews", "contribution")
+
+
+def reliability_by_threshold(spark: SparkSession, data_dir: str, thresholds: tuple = tuple(i / 10 for i in range(10)),
+                             run_id: str | None = None) -> DataFrame:
+    """How many labelled reviews the model decides with at least each confidence, and how often it is right.
+
+    Reviews that a spam rule decides are left out, as the model has no part in them.
+    """
+    pred = sc.predict(valid_requests(spark, data_dir), term_model(spark, data_dir, run_id), by_key=True).filter(~F.col("rule_hit"))
+    truth = prepare.prepare_labelled_reviews(spark, data_dir).select("review_id", F.col("label").alias("truth"))
+    sure = [F.col("confidence") >= t for t in thresholds]
+    counts = pred.join(truth, "review_id").agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.struct(F.lit(float(t)).alias("threshold"), F.count_if(at_least).alias("reliable"),
+                 F.count_if(at_least & (F.col("label") == F.col("truth"))).alias("right"))
+        for t, at_least in zip(thresholds, sure)]).alias("rows"))
+    return counts.select("n", F.inline("rows")).select(
+        "threshold", "reliable", F.coalesce(F.try_divide("reliable", "n"), F.lit(0.0)).alias("coverage"),
+        F.try_divide("right", "reliable").alias("accuracy"))
+
+
 def explain_terms(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
     return sc.explain_terms(valid_requests(spark, data_dir), model, by_key=True)
@@ -73,7 +104,6 @@ def score_batch_requests(spark: SparkSession, data_dir: str, run_id: str | None
     # predict() groups by key and carry columns, so (request_id, position) stays one row.
     scored = pred.select("request_id", "position", F.lit("scored").alias("status"), "text", "label",
                          "confidence", "is_reliable")
-    from pyspark.sql import Window
     per_batch = Window.partitionBy("request_id")
     scored = scored.withColumn("batch_count", F.count(F.lit(1)).over(per_batch).cast("int"))
     rejected = exploded.filter(F.col("status") != "accepted").select(

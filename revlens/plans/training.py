@@ -85,11 +85,11 @@ def _fit_predict(kind: str, feats: DataFrame, fit_rows, score_rows, C: float = 1
     raise ValueError(f"unknown TF-IDF model {kind!r}; use one of {TFIDF_MODELS}")
 
 
-def _record_run(spark: SparkSession, out: str, model_name: str, metrics: dict, n_train: int,
+def record_run(spark: SparkSession, out: str, model_name: str, metrics: dict, n_train: int,
                 started: dt.datetime, imbalance: str, has_model: bool, cv: tuple | None = None,
-                extra: dict | None = None) -> str:
+                extra: dict | None = None, experiment: str = "revlens") -> str:
     run_id = uuid.uuid4().hex
-    row = dict(run_id=run_id, experiment="revlens", run_name=model_name, model_tag=model_name, status="FINISHED",
+    row = dict(run_id=run_id, experiment=experiment, run_name=model_name, model_tag=model_name, status="FINISHED",
                start_time=started, end_time=dt.datetime.now(dt.timezone.utc), imbalance=imbalance,
                n_train=int(n_train), accuracy=metrics.get("accuracy"), f1_weighted=metrics.get("f1_weighted"),
                f1_macro=metrics.get("f1_macro"), **{f"f1_{l.lower()}": metrics.get(f"f1_{l.lower()}") for l in LABELS},
@@ -115,7 +115,7 @@ def train_tfidf_model(spark: SparkSession, data_dir: str, kind: str, out: str |
     table = prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions")
     vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
     metrics = ev.metrics_row(table)
-    _record_run(spark, out, kind, metrics, feats.filter(F.col("split") == "train").count(), started,
+    record_run(spark, out, kind, metrics, feats.filter(F.col("split") == "train").count(), started,
                 "class_weight", True, extra={"C": C, "seed": seed})
     feats.unpersist()
     return table
@@ -156,13 +156,40 @@ def publish_trained_model(spark: SparkSession, data_dir: str, out: str | None =
     scored = sc.predict(test, sc.load_term_model(published, run_id), text="text", verified=None) \
                .withColumnRenamed("label", "prediction").join(test.select("review_id", "label"), "review_id")
     table = prepare.write_table(scored.select(*PRED_COLUMNS), f"{out}/predictions-{run_id}")
-    _record_run(spark, out, "tfidf_lr", ev.metrics_row(table), train.count(), started, "class_weight", True,
+    record_run(spark, out, "tfidf_lr", ev.metrics_row(table), train.count(), started, "class_weight", True,
                 extra={"published_as": run_id})
     feats.unpersist()
     vocab.unpersist()
     return published.filter(F.col("run_id") == run_id)
 
 
+def add_to_store(spark: SparkSession, data_dir: str, out: str, model_terms: DataFrame) -> None:
+    """Append a model to ``{out}/model_terms.parquet``, which starts with the folder's published runs."""
+    store = f"{out}/model_terms.parquet"
+    if read_if_written(spark, store) is None:
+        read_table(spark, data_dir, "model_terms").write.parquet(store)
+    model_terms.write.mode("append").parquet(store)
+
+
+def fit_published_layout(spark: SparkSession, data_dir: str, out: str, experiment: str) -> tuple[str, dict, DataFrame]:
+    """Fit the TF-IDF logistic model anew, and write its test predictions and run record under ``out``.
+
+    Returns the run's id and metrics, and the model as the rows that the scoring jobs read."""
+    started = dt.datetime.now(dt.timezone.utc)
+    is_train = F.col("split") == "train"
+    feats, vocab = tfidf_dataset(_docs(spark, data_dir), is_train)
+    model, preds = _fit_predict("tfidf_lr", feats, is_train, F.col("split") == "test")
+    name = uuid.uuid4().hex
+    table = prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions-{name}")
+    metrics = ev.metrics_row(table)
+    run_id = record_run(spark, out, "tfidf_lr", metrics, feats.where(is_train).count(), started, "class_weight", True,
+                        extra={"predictions": f"predictions-{name}"}, experiment=experiment)
+    terms = sc.as_model_terms(model, prepare.write_table(vocab, f"{out}/vocabulary-{name}"), run_id)
+    feats.unpersist()
+    vocab.unpersist()
+    return run_id, metrics, terms
+
+
 def usable_corrections(feedback: DataFrame) -> DataFrame:
     """(text, label) of each distinct submission whose correction is exactly a label and whose
     cleaned text is long enough to learn from."""
@@ -190,16 +217,13 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, out: str | None =
         model, preds = _fit_predict("tfidf_lr", feats, F.col("split") == "train", F.col("split") == "test")
         metrics = ev.metrics_row(prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions-{name}"))
         n_train = feats.where(F.col("split") == "train").count()
-        run_id = _record_run(spark, out, f"tfidf_lr_{name}", metrics, n_train, started, "class_weight", True, extra={"rows": name})
+        run_id = record_run(spark, out, f"tfidf_lr_{name}", metrics, n_train, started, "class_weight", True, extra={"rows": name})
         rows.append((name, n_train, metrics["rows"], metrics["accuracy"], metrics["f1_weighted"], metrics["f1_macro"]))
         models.append(sc.as_model_terms(model, prepare.write_table(vocab, f"{out}/vocabulary-{name}"), run_id))
         feats.unpersist()
         vocab.unpersist()
     best = int(rows[1][4] > rows[0][4])
-    store = f"{out}/model_terms.parquet"
-    if read_if_written(spark, store) is None:
-        read_table(spark, data_dir, "model_terms").write.parquet(store)
-    models[best].write.mode("append").parquet(store)
+    add_to_store(spark, data_dir, out, models[best])
     return spark.createDataFrame([(*row, i == best) for i, row in enumerate(rows)],
                                  "fit STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, f1_weighted DOUBLE, f1_macro DOUBLE, chosen BOOLEAN")
 
@@ -302,7 +326,7 @@ def train_w2v_lr(spark: SparkSession, data_dir: str, out: str | None = None, see
                                  .withColumn("_score", F.col("split") == "test")
     preds, before, after = _w2v_predictions(docs, F.col("_fit"), F.col("_score"), seed=seed, out=out)
     table = prepare.write_table(preds.select(*PRED_COLUMNS), f"{out}/predictions")
-    _record_run(spark, out, "w2v_lr", ev.metrics_row(table), sum(after.values()), started, "smote", True,
+    record_run(spark, out, "w2v_lr", ev.metrics_row(table), sum(after.values()), started, "smote", True,
                 extra={"before": before, "after": after})
     return table
 
