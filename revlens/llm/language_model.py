@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.textblocks import U64, Block, bucket_order, mix, text_blocks
+from revlens.llm.textblocks import U64, Block, bucket_order, exact_keys, mix, text_blocks
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -33,12 +33,10 @@ class Grams:
 
     def __init__(self, rows: pd.DataFrame, n_buckets: int, order: int):
         self.block, self.n_buckets = Block(rows), n_buckets
-        trained = dict(zip(zip(rows["key"], rows["text"]), rows["train"]))
         words, first = self.block.words(lower=True)
         self.first = first + np.arange(len(first))  # each text has one end more
         self.words = np.insert(words, first[1:], END_WORD)
-        learn = np.array([bool(trained.get((k, t.decode("utf-8", "surrogatepass")), False)) for k, t in zip(self.block.keys, self.block.texts)], bool)
-        self.learn = np.repeat(learn, np.diff(self.first))
+        self.learn = np.repeat(rows["train"].to_numpy(bool)[self.block.order], np.diff(self.first))
         place = np.arange(len(self.words)) - np.repeat(self.first[:-1], np.diff(self.first))
         self.levels = []
         gram, context = self.words, np.zeros(len(self.words), U64)
@@ -152,9 +150,8 @@ def score_texts(documents: DataFrame, train, key: str = "doc_id", text: str = "t
     (single words only) and ``score``. A null text is empty: only its end is scored. A null
     ``train`` is false. Rows with equal keys are scored separately. Other columns are left out.
     """
-    rows = documents.withColumn("train", F.coalesce(train, F.lit(False)))
+    rows = exact_keys(documents.withColumn("train", F.coalesce(train, F.lit(False))), key)
     blocks, n = text_blocks(rows, key, text, BLOCK_BYTES, ["train"])
-    kind = documents.schema[key].dataType.simpleString()
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return Grams(rows, n, order).questions().assign(block=block[0])
@@ -173,8 +170,8 @@ def score_texts(documents: DataFrame, train, key: str = "doc_id", text: str = "t
     counted = asked.groupBy("bucket", "n").applyInPandas(count, "counts binary, totals binary, different binary, tokens long, kinds long, block int, bucket int, n int")
     return (
         blocks.groupBy("block").cogroup(counted.groupBy("block"))
-        .applyInPandas(read, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-        .withColumnRenamed("key", key))
+        .applyInPandas(read, "key string, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        .withColumn("key", F.col("key").cast(documents.schema[key].dataType)).withColumnRenamed("key", key))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.textblocks import exact_keys
+
 SEQUENCE_TOKENS = 4096
 OPEN_WINDOWS = 32
 END_ID = 2
@@ -188,7 +190,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                keys = [None if pd.isna(k) else k for k in part["key"].tolist()]
+                keys = part["key"].tolist()
                 for row, ids in zip(keys, tokenizer.encode(part["text"].tolist(), end_id)):
                     packer.add(row, ids)
                 if len(packer.done) > 2000:
@@ -197,10 +199,9 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
         if packer.done:
             yield rows()
 
-    kind = documents.schema[key].dataType.simpleString()
-    schema = f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    packed = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(pack, schema)
-    return packed.withColumnRenamed("key", key)
+    schema = "key string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    packed = exact_keys(documents, key).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(pack, schema)
+    return packed.withColumn("key", F.col("key").cast(documents.schema[key].dataType)).withColumnRenamed("key", key)
 
 
 def word_vocabulary(folder: str | None = None) -> str:

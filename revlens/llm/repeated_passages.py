@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.textblocks import U64, Block, bucket_order, covered, pack_bits, room_left, text_blocks, unpack_bits, window_hashes
+from revlens.llm.textblocks import U64, Block, bucket_order, covered, exact_keys, pack_bits, room_left, text_blocks, unpack_bits, window_hashes
 
 PASSAGE_WORDS = 35
 LOW = U64(0xFFFFFFFF)
@@ -84,8 +84,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     shorter than a run stay whole; null and empty texts have no words. Rows with equal keys
     count as different documents. Other columns are left out.
     """
-    blocks, n = text_blocks(documents, key, text)
-    kind = documents.schema[key].dataType.simpleString()
+    blocks, n = text_blocks(exact_keys(documents, key), key, text)
 
     def ask(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return Passages(rows, n, length).questions().assign(block=block[0])
@@ -135,7 +134,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     confirmed = extended.groupBy("bucket").applyInPandas(confirm, reply)
     return (
         blocks.groupBy("block").cogroup(hits.unionByName(confirmed).groupBy("block"))
-        .applyInPandas(remove, f"key {kind}, kept string, n_words long, n_removed long").withColumnRenamed("key", key))
+        .applyInPandas(remove, "key string, kept string, n_words long, n_removed long")
+        .withColumn("key", F.col("key").cast(documents.schema[key].dataType)).withColumnRenamed("key", key))
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,11 @@ def bucket_order(keys: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarr
     return order, bucket[cuts].astype(np.int64), np.r_[cuts, len(keys)]
 
 
+def exact_keys(documents: DataFrame, key: str) -> DataFrame:
+    """``documents`` with keys as strings: pandas rounds large numbers that stand beside a null."""
+    return documents.withColumn(key, F.col(key).cast("string"))
+
+
 def text_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = 16 << 20,
                 extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Documents as (key, text, extra columns, block), moved so that each block of about ``block_bytes`` lies
@@ -135,7 +140,7 @@ class Block:
 
     def __init__(self, rows):
         keys, texts = [None if k != k else k for k in rows["key"].tolist()], rows["text"].tolist()
-        order = sorted(range(len(keys)), key=lambda i: (keys[i] is None, keys[i] or 0, texts[i]))
+        order = sorted(range(len(keys)), key=lambda i: (keys[i] is None, 0 if keys[i] is None else keys[i], texts[i]))
         self.order, self.keys = order, [keys[i] for i in order]
         self.texts = [texts[i].encode("utf-8", "surrogatepass") for i in order]
 

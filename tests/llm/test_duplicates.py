@@ -130,3 +130,5 @@ def test_large_keys_beside_a_null_key_stay_exact(spark):
     rows = [(None, "b" * 150), (2**60 + 1, "a" * 150), (2**60 + 3, "a" * 150 + "x"), (2**60 + 5, None)]
     found = {r["doc_id"]: r["n_removed"] for r in remove_repeated_bytes(frame(spark, rows)).collect()}
     assert found == {None: 149, 2**60 + 1: 149, 2**60 + 3: 150, 2**60 + 5: 0}
+    found = {r["doc_id"]: r["n_words"] for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert found == {None: 1, 2**60 + 1: 1, 2**60 + 3: 1, 2**60 + 5: 0}

@@ -47,6 +47,13 @@ def test_language_model_matches_plain_counts(spark, order):
         assert r["score"] == pytest.approx(sum(math.log10(p(tuple(own[max(0, i - order + 1):i + 1]))) for i in range(len(own))))
 
 
+def test_rows_with_null_keys_teach_and_leave_large_keys_exact(spark):
+    rows = [(None, "sea", True), (2**60 + 1, "sea", False), (2**60 + 3, None, False)]
+    found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert {k: r["n_known"] for k, r in found.items()} == {None: 2, 2**60 + 1: 2, 2**60 + 3: 1}
+    assert {r["train_tokens"] for r in found.values()} == {2}
+
+
 def test_documents_are_scored_with_trigrams(spark, tmp_path):
     rng = random.Random(6)
     table = spark.createDataFrame([(i, words(rng, 50)) for i in range(40)], "doc_id long, text string")
@@ -135,6 +142,9 @@ def test_packing_encodes_whole_texts(spark):
     for r in found:
         ids.setdefault(r["doc_id"], []).extend(np.frombuffer(bytes(r["ids"]), np.uint32).tolist())
     assert ids == {1: [3, 4, 3, 2], 2: [2], 3: [9, 4, 2], 4: [3, 9, 2]}
+    large = spark.createDataFrame([(2**60 + 1, "a"), (None, "b"), (2**60 + 3, None)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in pack_documents(large, vocabulary).collect()} == {2**60 + 1, None, 2**60 + 3}
+    assert pack_documents(large.limit(0), vocabulary).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path):
