@@ -158,7 +158,8 @@ def fit(texts: list[bytes], labels: np.ndarray, base_rate: float, steps: int = S
     seen = np.zeros((2, BUCKETS))
     for text in range(len(texts)):
         own = np.unique(words.tokens[words.first[text]:words.first[text + 1]])
-        seen[labels[text], np.unique(words.buckets[ranges(words.begin[own], words.counts[own])])] += 1
+        # A stem with many endings in one text counts for each; repeats of a word do not.
+        seen[labels[text]] += np.bincount(words.buckets[ranges(words.begin[own], words.counts[own])], minlength=BUCKETS)
     n0, n1 = int((labels == 0).sum()), int((labels == 1).sum())
     odds = np.log((seen[1] + 0.5) / (n1 + 1)) - np.log((seen[0] + 0.5) / (n0 + 1))
     odds[seen.sum(axis=0) < 3] = 0

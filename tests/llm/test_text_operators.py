@@ -14,7 +14,7 @@ from revlens.llm.decontamination import find_leaks
 from revlens.llm.language_model import document_likelihood, score_texts
 from revlens.llm.packing import Packer, pack_documents
 from revlens.llm.quality_rules import filter_quality
-from revlens.llm.toxicity import fit_on, score_toxicity
+from revlens.llm.toxicity import fit, fit_on, score_toxicity
 from revlens.llm.url_filter import filter_urls
 from revlens.llm.web_archive import read_archives, write_archives
 
@@ -64,6 +64,20 @@ def test_documents_are_scored_with_trigrams(spark, tmp_path):
     assert {k: score for k, (_, score) in found.items()} == pytest.approx(expected)
 
 
+def test_toxicity_learns_a_stem_from_two_texts():
+    """Syllables and the toxic stem are made up."""
+    rng = np.random.default_rng(0)
+    syllables = ["ka", "lo", "mi", "ren", "tas", "vu", "der", "pol", "sin", "go"]
+
+    def text(toxic):
+        endings = rng.choice(syllables, 5 * toxic, replace=False)
+        return " ".join(["".join(rng.choice(syllables, 3)) for _ in range(60)] + ["grumbax" + e for e in endings]).encode()
+
+    labels = np.array([1] * 2 + [0] * 40)
+    model = fit([text(label) for label in labels], labels, 0.05)
+    assert model.scores([text(1) for _ in range(20)]).min() > model.scores([text(0) for _ in range(20)]).max()
+
+
 def test_toxicity_finds_misspelt_insults(spark):
     rng = random.Random(2)
     insults = ["grumblewort", "snarkface", "blatherskite"]
