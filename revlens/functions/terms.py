@@ -8,8 +8,12 @@ are consecutive token pairs joined by one space.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from revlens.functions.text import combining_class
 
@@ -42,19 +46,29 @@ def terms(col: Column) -> Column:
     return F.concat(toks, bigrams(toks))
 
 
-def term_counts(df: DataFrame, key: str, text: Column, carry: list[str] = (), keep_empty: bool = False,
-                by_key: bool = False) -> DataFrame:
+def count_lists(lists: pa.ListArray, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, code and count of each distinct code in each list; ``codes`` has one code below ``size`` for
+    each item of the lists, or -1 to leave it out."""
+    row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    pairs, counts = np.unique((row * size + codes)[codes >= 0], return_counts=True)
+    return pairs // max(size, 1), pairs % max(size, 1), counts
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("term", StringType()), StructField("tf", IntegerType())])))
+def counted(lists: pa.Array) -> pa.Array:
+    """The distinct strings of each list with their counts."""
+    coded = lists.flatten().dictionary_encode()
+    row, code, tf = count_lists(lists, coded.indices.to_numpy(zero_copy_only=False), len(coded.dictionary))
+    ends = np.searchsorted(row, np.arange(len(lists) + 1))
+    items = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(code)), pa.array(tf, pa.int32())], ["term", "tf"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
+
+
+def term_counts(df: DataFrame, key: str, text: Column, carry: list[str] = (), keep_empty: bool = False) -> DataFrame:
     """(key, carry..., term, tf): one row per distinct term of each text.
 
-    Rows are moved by ``key`` once (not at all when ``by_key`` says ``df`` is
-    already partitioned by it); the count per term and any later aggregate
-    per key then run where the rows already are. With ``keep_empty`` a text
+    Terms are counted where their text lies; nothing is moved. With ``keep_empty`` a text
     without terms keeps one row with null term and tf.
     """
-    carry = list(carry)
-    exploded = df.select(key, *carry, F.explode_outer(terms(text)).alias("term")) if keep_empty else \
-        df.select(key, *carry, F.explode(terms(text)).alias("term"))
-    if not by_key:
-        exploded = exploded.repartition(key)
-    counted = exploded.groupBy(key, *carry, "term").agg(F.count("term").alias("tf"))
-    return counted.withColumn("tf", F.when(F.col("term").isNotNull(), F.col("tf").cast("int")))
+    rows = F.inline_outer if keep_empty else F.inline
+    return df.select(key, *carry, counted(terms(text)).alias("_counted")).select(key, *carry, rows("_counted"))

@@ -27,8 +27,7 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_reviews(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Serving rules, then the model, for every review that passes request validation."""
     model = term_model(spark, data_dir, run_id)
-    # Reviews arrive partitioned by review_id from the de-duplication.
-    pred = sc.predict(valid_requests(spark, data_dir), model, by_key=True)
+    pred = sc.predict(valid_requests(spark, data_dir), model)
     return sc.rounded_prediction(pred)
 
 
@@ -40,7 +39,7 @@ def product_sentiment_report(spark: SparkSession, data_dir: str, run_id: str | N
     about = ["parent_asin", "timestamp", "rating"]
     raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text", "verified_purchase", *about])
     valid = rv.validate_inputs(raw).filter(F.col("status") == "valid")
-    pred = sc.predict(valid, term_model(spark, data_dir, run_id), carry=about, by_key=True)
+    pred = sc.predict(valid, term_model(spark, data_dir, run_id), carry=about)
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
     rated = (F.col("label") != "SPAM") & F.col("rating").between(1, 5)
     return pred.groupBy("parent_asin", F.trunc(day, "month").alias("month")).agg(
@@ -53,7 +52,7 @@ def product_complaints(spark: SparkSession, data_dir: str, run_id: str | None =
     """Per product, the ``k`` terms that weigh most in the reviews predicted to be negative."""
     raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text", "verified_purchase", "parent_asin"])
     valid = rv.validate_inputs(raw).filter(F.col("status") == "valid")
-    found = sc.label_terms(valid, term_model(spark, data_dir, run_id), "NEGATIF", carry=["parent_asin"], by_key=True)
+    found = sc.label_terms(valid, term_model(spark, data_dir, run_id), "NEGATIF", carry=["parent_asin"])
     # A product has at most one row for each term of the model from here on.
     summed = found.groupBy("parent_asin", "term").agg(F.count(F.lit(1)).alias("reviews"),
                                                       F.bround(F.sum("contribution"), 4).alias("contribution"))
@@ -68,7 +67,7 @@ def reliability_by_threshold(spark: SparkSession, data_dir: str, thresholds: tup
 
     Reviews that a spam rule decides are left out, as the model has no part in them.
     """
-    pred = sc.predict(valid_requests(spark, data_dir), term_model(spark, data_dir, run_id), by_key=True).filter(~F.col("rule_hit"))
+    pred = sc.predict(valid_requests(spark, data_dir), term_model(spark, data_dir, run_id)).filter(~F.col("rule_hit"))
     truth = prepare.prepare_labelled_reviews(spark, data_dir).select("review_id", F.col("label").alias("truth"))
     sure = [F.col("confidence") >= t for t in thresholds]
     counts = pred.join(truth, "review_id").agg(F.count(F.lit(1)).alias("n"), F.array(*[
@@ -82,13 +81,13 @@ def reliability_by_threshold(spark: SparkSession, data_dir: str, thresholds: tup
 
 def explain_terms(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
-    return sc.explain_terms(valid_requests(spark, data_dir), model, by_key=True)
+    return sc.explain_terms(valid_requests(spark, data_dir), model)
 
 
 def score_for_drift(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     model = term_model(spark, data_dir, run_id)
     raw = rv.distinct_reviews(prepare.raw_reviews(spark, data_dir), ["text"])
-    return sc.score_for_drift(raw, model, by_key=True)
+    return sc.score_for_drift(raw, model)
 
 
 def score_batch_requests(spark: SparkSession, data_dir: str, run_id: str | None = None,

@@ -86,3 +86,23 @@ def test_explanations_are_ordered(spark, sf001):
         values = [c for _, c in items]
         assert values == sorted(values, reverse=(direction == "positive"))
         assert all((c > 0) if direction == "positive" else (c < 0) for c in values if c != 0)
+
+
+def test_texts_are_explained_and_scored_without_moving_them(spark, monkeypatch):
+    """A model too large for every task is joined instead, with the same results."""
+    weights = [("m", None, None, 0.1, 0.0, 0.2, -1.0), ("m", "good", 1.5, -1.0, 0.2, 2.0, 0.0),
+               ("m", "bad", 2.0, 3.0, 0.1, -1.0, 0.0), ("m", "bad pump", 2.5, 1.0, 0.5, -0.5, 0.1)]
+    model = sc.load_term_model(spark.createDataFrame(
+        weights, "run_id string, term string, idf double, " + ", ".join(f"{c} double" for c in sc.COEF)))
+    texts = [(1, "good good bad"), (2, "bad pump, bad pump"), (3, "unknown words"), (4, ""), (5, "good pump")]
+    df = spark.createDataFrame(texts, "review_id long, text_valid string").withColumn("verified", F.lit(True))
+
+    def results():
+        return sc.explain_terms(df, model), sc.rounded_prediction(sc.predict(df, model))
+
+    plans = [found._jdf.queryExecution().executedPlan().toString() for found in results()]
+    assert not any("Exchange" in plan for plan in plans)
+    in_place = [sorted(found.collect()) for found in results()]
+    monkeypatch.setattr(sc, "BROADCAST_TERMS", 0)
+    assert [sorted(found.collect()) for found in results()] == in_place
+    assert len(in_place[0]) == 5 and len(in_place[1]) == 5
