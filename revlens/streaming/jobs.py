@@ -27,20 +27,22 @@ from revlens.operators import scoring as sc
 from revlens.session import work_path
 
 WATERMARK = "3 hours"
+#: Reviews are scored in batches of about so many bytes of files. Each batch has a fixed cost, however small it is.
+SCORED_BYTES = 512 << 20
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """``{table}.parquet*`` of ``folder`` as a stream: single files or folders of part files.
 
     All files present at the start form one batch. Files come in the order of their modification
     times, which need not follow the event times inside; a watermark that moved between them
-    would drop rows. ``files_per_batch`` makes smaller batches for streams without a watermark.
+    would drop rows. ``batch_bytes`` makes smaller batches for streams without a watermark.
     """
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{table}.parquet*")
 
 
@@ -218,7 +220,7 @@ def run_score_reviews(spark: SparkSession, folder: str, model: sc.TermModel, out
     (copies share the id, and late copies must not be lost, so this state is
     kept per id rather than bounded by time, and on disk as it only grows).
     """
-    src = read_stream(spark, folder, "reviews_raw", schemas.REVIEWS_RAW, files_per_batch=1).dropDuplicates(["review_id"])
+    src = read_stream(spark, folder, "reviews_raw", schemas.REVIEWS_RAW, batch_bytes=SCORED_BYTES).dropDuplicates(["review_id"])
     checked_reviews = rv.validate_inputs(src.select("review_id", "text", "verified_purchase"))
 
     def process(checked: DataFrame) -> dict:
