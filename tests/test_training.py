@@ -1,5 +1,9 @@
 """Boosted trees, published models and the product report."""
 
+import pickle
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -85,3 +89,12 @@ def test_product_report_counts_every_prediction_once(spark, data_root):
     assert report["reviews"].sum() == sum(row["count"] for row in labels)
     assert not report.duplicated(["parent_asin", "month"]).any()
     assert report["mean_rating"].dropna().between(1, 5).all()
+
+
+def test_blocks_of_training_rows_are_small():
+    """Every level of a tree moves the blocks, so an entry takes little more than its row's number."""
+    draw = np.random.default_rng(1)
+    table = pa.table({"indices": [draw.choice(500, 40, replace=False).tolist() for _ in range(1000)], "values": draw.random((1000, 40)).tolist()})
+    rows = boosting.SparseRows(table)
+    assert len(pickle.dumps(rows)) < 6 * 40_000
+    assert rows.codes[rows.slot].tolist() == sorted(rows.codes[rows.slot]) and len(rows.slot) == 40_000
