@@ -1,13 +1,16 @@
 """Term extraction as a TF-IDF vectoriser counts it: unigrams and bigrams.
 
-Text is lower-cased, decomposed compatibly (NFKD, through the ICU library
-that ships with Spark) and stripped of combining marks; tokens are maximal
-runs of two or more word characters (letters, digits, underscore). Bigrams
-are consecutive token pairs joined by one space.
+Text is lower-cased, decomposed compatibly (NFKD) and stripped of combining
+marks; tokens are maximal runs of two or more word characters (letters, digits,
+underscore). Bigrams are consecutive token pairs joined by one space.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,35 +18,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from revlens.functions.text import combining_class
-
-TOKEN = r"([\p{L}\p{N}_]{2,})"
-# On tokens joined by single spaces, each token starts a match whose
-# lookahead captures it together with the following token.
-PAIR = r"(?=(\S+ \S+))\S+"
+WORD = re.compile(r"\w{2,}")
+# Texts split at once, as their terms take many times their bytes.
+TEXTS_AT_ONCE = 1000
 
 
-def compat_fold(col: Column) -> Column:
-    """lower, NFKD, then drop combining marks; null counts as empty."""
-    lowered = F.lower(F.coalesce(col, F.lit("")))
-    nfkd = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
-                           lowered, F.lit(True))
-    return F.regexp_replace(nfkd, combining_class(), "")
+def _words(text: str | None) -> list[str]:
+    text = (text or "").lower()
+    if not text.isascii():
+        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+    return WORD.findall(text)
 
 
-def tokens(col: Column) -> Column:
-    """Array of word tokens of two or more characters, in text order."""
-    return F.regexp_extract_all(compat_fold(col), F.lit(TOKEN), 1)
+def _lists(texts: pa.Array, split: Callable[[str | None], list[str]]) -> pa.Array:
+    """The strings that ``split`` finds in each text."""
+    parts = [pa.array([], pa.list_(pa.string()))]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        parts.append(pa.array([split(t) for t in texts[at:at + TEXTS_AT_ONCE].to_pylist()], pa.list_(pa.string())))
+    return pa.concat_arrays(parts)
 
 
-def bigrams(toks: Column) -> Column:
-    return F.regexp_extract_all(F.array_join(toks, " "), F.lit(PAIR), 1)
+@F.arrow_udf(ArrayType(StringType()))
+def tokens(texts: pa.Array) -> pa.Array:
+    """Array of word tokens of two or more characters, in text order."""
+    return _lists(texts, _words)
 
 
-def terms(col: Column) -> Column:
+@F.arrow_udf(ArrayType(StringType()))
+def terms(texts: pa.Array) -> pa.Array:
     """Unigrams followed by bigrams, with repeats, as a TF-IDF vectoriser counts them."""
-    toks = tokens(col)
-    return F.concat(toks, bigrams(toks))
+    def split(text: str | None) -> list[str]:
+        words = _words(text)
+        return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+    return _lists(texts, split)
 
 
 def count_lists(lists: pa.ListArray, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
