@@ -97,3 +97,11 @@ def test_batches(spark):
     assert by[2] == [("too_many", None, None)]
     assert by[3] == [("all_blank", None, None)]
     assert sorted(by[4]) == [("accepted", 0, "a"), ("accepted", 1, "b"), ("accepted", 2, "a"), ("accepted", 3, "c")]
+
+
+def test_only_repeated_reviews_are_moved(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
+    table = spark.createDataFrame(rows, "review_id LONG, text STRING")
+    assert sorted(map(tuple, reviews.distinct_reviews(table, ["text"]).collect()), key=str) == sorted(set(rows), key=str)
+    single = reviews.distinct_reviews(table.filter("review_id != 2"), ["text"])
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
