@@ -114,3 +114,11 @@ def test_split_is_prepared_again_when_the_reviews_change(spark, data_root, tmp_p
     before = prepare.split_table(spark, str(tmp_path)).count()
     source.write.mode("append").parquet(f"{tmp_path}/reviews_raw.parquet")
     assert prepare.split_table(spark, str(tmp_path)).count() > before
+
+
+def test_class_report_reads_its_grid_once(spark):
+    grid = spark.range(1).selectExpr("'NEUTRE' AS true_label", "'SPAM' AS predicted_label", "id + 2 AS reviews")
+    report = ev.class_report(grid)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert {r["label"]: (r["recall"], r["support"]) for r in report.collect()} == {
+        "NEGATIF": (0, 0), "NEUTRE": (0, 2), "POSITIF": (0, 0), "SPAM": (0, 0)}
