@@ -63,18 +63,19 @@ def label_drift_alert(gaps: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- columns
 
-def drift_columns(baseline: DataFrame, current: DataFrame, key: str = "review_id",
-                  baseline_scored: DataFrame | None = None, current_scored: DataFrame | None = None) -> tuple:
+def drift_columns(baseline: DataFrame, current: DataFrame, key: str = "review_id") -> tuple:
     """Choose the compared columns and build both sides' wide tables.
 
     The five text features when both sides have them, else length and word
-    count of the compared text; model confidence and coded prediction when
-    the baseline holds more than one distinct value of each; the coded label.
+    count of the compared text; the coded label; and, if both sides have the model's
+    ``confidence`` and ``prediction``, each of them (coded) of which the baseline
+    holds more than one distinct value.
     Returns (columns, baseline_wide, current_wide).
     """
     present = [c for c in FEATURE_COLUMNS if c in baseline.columns and c in current.columns]
+    scored = all(c in df.columns for df in (baseline, current) for c in ("confidence", "prediction"))
 
-    def wide(df: DataFrame, scored: DataFrame | None) -> DataFrame:
+    def wide(df: DataFrame) -> DataFrame:
         text_col = "text_clean" if "text_clean" in df.columns else "text"
         cols = [F.col(key)]
         if present:
@@ -84,29 +85,21 @@ def drift_columns(baseline: DataFrame, current: DataFrame, key: str = "review_id
                      word_count(F.col(text_col)).cast("double").alias("word_count")]
         if "label" in df.columns:
             cols.append(label_code(F.col("label")).cast("double").alias("label_code"))
-        out = df.select(*cols)
-        if scored is not None:
-            out = out.join(scored.select(key, F.col("confidence").cast("double").alias("confidence"),
-                                         label_code(F.col("prediction")).cast("double").alias("prediction_code")),
-                           key, "left")
-        return out
-
-    # Both sides are read several times (distinct checks, counts, melting);
+        if scored:
+            cols += [F.col("confidence").cast("double").alias("confidence"),
+                     label_code(F.col("prediction")).cast("double").alias("prediction_code")]
+        return df.select(*cols)
+
+    # Both sides are read several times (value checks, counts, melting);
     # keeping them avoids scoring every text again each time.
-    b = wide(baseline, baseline_scored).persist()
-    c = wide(current, current_scored).persist()
+    b, c = wide(baseline).persist(), wide(current).persist()
     columns = list(present) if present else ["text_length", "word_count"]
-    if baseline_scored is not None:
-        distinct = b.agg(F.count_distinct("confidence").alias("conf"),
-                         F.count_distinct("prediction_code").alias("pred")).first()
-        if distinct["conf"] > 1:
-            columns.append("confidence")
-        columns_pred = distinct["pred"] > 1
-    else:
-        columns_pred = False
+    varies = b.agg(*[(F.min(name) < F.max(name)).alias(name) for name in ("confidence", "prediction_code")]).first() if scored else {}
+    if scored and varies["confidence"]:
+        columns.append("confidence")
     if "label_code" in b.columns and "label_code" in c.columns:
         columns.append("label_code")
-    if columns_pred:
+    if scored and varies["prediction_code"]:
         columns.append("prediction_code")
     return columns, b, c
 
@@ -139,13 +132,13 @@ def value_counts(values: DataFrame) -> DataFrame:
                                                 F.count_if(F.col("side") == "current").alias("nc"))
 
 
-def column_profile(values: DataFrame) -> DataFrame:
+def column_profile(values: DataFrame, counts: DataFrame) -> DataFrame:
     """Per column: baseline rows, current rows, distinct values over both sides, baseline std."""
+    distinct = counts.groupBy("column").agg(F.count("value").alias("distinct"))
     return values.groupBy("column").agg(
         F.count_if(F.col("side") == "baseline").alias("n_b"),
         F.count_if(F.col("side") == "current").alias("n_c"),
-        F.count_distinct("value").alias("distinct"),
-        F.stddev_pop(F.when(F.col("side") == "baseline", F.col("value"))).alias("std_b"))
+        F.stddev_pop(F.when(F.col("side") == "baseline", F.col("value"))).alias("std_b")).join(F.broadcast(distinct), "column")
 
 
 def cdf_points(counts: DataFrame, blocks: int = CDF_BLOCKS) -> DataFrame:
@@ -176,8 +169,9 @@ def cdf_points(counts: DataFrame, blocks: int = CDF_BLOCKS) -> DataFrame:
 
 def cdf_statistics(values: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per column: n_b, n_c, distinct, std_b, Wasserstein area and KS distance."""
-    profile = column_profile(values)
-    pts = cdf_points(counts if counts is not None else value_counts(values)).join(F.broadcast(profile.select("column", "n_b", "n_c")), "column")
+    counts = counts if counts is not None else value_counts(values)
+    profile = column_profile(values, counts)
+    pts = cdf_points(counts).join(F.broadcast(profile.select("column", "n_b", "n_c")), "column")
     fb = F.coalesce(F.try_divide("cb", "n_b"), F.lit(0.0))
     fc = F.coalesce(F.try_divide("cc", "n_c"), F.lit(0.0))
     gap = F.abs(fb - fc)

@@ -180,14 +180,15 @@ def rounded_prediction(pred: DataFrame, key: str = "review_id", carry: list[str]
                        (F.col("confidence") >= RELIABLE).alias("is_reliable"), "rule_hit")
 
 
-def score_for_drift(df: DataFrame, model: TermModel, key: str = "review_id") -> DataFrame:
-    """prediction and unrounded confidence of the model, no rules; fallbacks without a model."""
+def score_for_drift(df: DataFrame, model: TermModel, key: str = "review_id", carry: list[str] = ()) -> DataFrame:
+    """key, carry, prediction and unrounded confidence of the model, no rules; fallbacks without a model."""
     col = "text_clean" if "text_clean" in df.columns else "text"
     if not model.usable:
-        return df.select(key, F.lit(UNKNOWN).alias("prediction"), F.lit(0.0).alias("confidence"))
-    base = df.select(key, F.coalesce(F.col(col), F.lit("")).alias("_t"))
-    scored = with_probabilities(scores(base, key, F.col("_t"), model))
-    return scored.select(key, F.col("label").alias("prediction"), "confidence")
+        return df.select(key, *carry, F.lit(UNKNOWN).alias("prediction"), F.lit(0.0).alias("confidence"))
+    scored = scores(df, key, F.coalesce(F.col(col), F.lit("")), model, carry)
+    # The carried columns may be named like the model's.
+    named = scored.select(F.struct(key, *carry).alias("_row"), *[f"s{i}" for i in range(len(LABELS))])
+    return with_probabilities(named).select("_row.*", F.col("label").alias("prediction"), "confidence")
 
 
 def contributions(df: DataFrame, model: TermModel, key: str, carry: list[str] = ()) -> DataFrame:

@@ -24,10 +24,15 @@ CUTOFF = "2026-01-01 00:00:00Z"
 SERVED_CUTOFF = "2026-11-20 00:00:00Z"
 
 
-def drift_pair(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame]:
+def drift_pair(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model: sc.TermModel | None = None) -> tuple[DataFrame, DataFrame]:
+    """The reviews before and after ``cutoff``, with prediction and confidence of the ``model`` if there is one."""
     table = prepare.split_table(spark, data_dir)
     before = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
-    return table.filter(before), table.filter(~before)
+    return tuple(side if model is None else _scored(side, model) for side in (table.filter(before), table.filter(~before)))
+
+
+def _scored(side: DataFrame, model: sc.TermModel) -> DataFrame:
+    return sc.score_for_drift(side, model, carry=[c for c in side.columns if c != "review_id"])
 
 
 def label_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -51,12 +56,8 @@ def served_label_drift(spark: SparkSession, data_dir: str, cutoff: str = SERVED_
 
 
 def _features(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, run_id: str | None = None):
-    b, c = drift_pair(spark, data_dir, cutoff)
     model = sc.load_term_model(read_table(spark, data_dir, "model_terms"), run_id)
-    # Both sides come from one table: score it once and let each side take its rows.
-    scored = sc.score_for_drift(prepare.split_table(spark, data_dir), model)
-    columns, bw, cw = dr.drift_columns(b, c, baseline_scored=scored, current_scored=scored)
-    return columns, bw, cw
+    return dr.drift_columns(*drift_pair(spark, data_dir, cutoff, model))
 
 
 def drift_features(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -150,8 +151,7 @@ def drift_report(spark: SparkSession, data_dir: str, store: str | None = None, r
     served = read_table(spark, data_dir, "api_predictions").select(
         F.col("prediction_id").alias("review_id"), "text", "label")
     model = sc.load_term_model(read_table(spark, data_dir, "model_terms"), run_id)
-    columns, bw, cw = dr.drift_columns(train, served, baseline_scored=sc.score_for_drift(train, model),
-                                       current_scored=sc.score_for_drift(served, model))
+    columns, bw, cw = dr.drift_columns(_scored(train, model), _scored(served, model))
     values = dr.long_values(columns, bw, cw).persist()
     results = dr.column_tests(values)
     values.unpersist()
@@ -179,8 +179,7 @@ def compare_tables(spark: SparkSession, baseline: DataFrame, current: DataFrame,
     A chi-square statistic is null if the baseline lacks a value that the current side has.
     """
     sides = [side.select("review_id", "text", "label", *txt.text_features(F.col("text"))) for side in (baseline, current)]
-    columns, *wide = dr.drift_columns(*sides, baseline_scored=sc.score_for_drift(sides[0], model),
-                                      current_scored=sc.score_for_drift(sides[1], model))
+    columns, *wide = dr.drift_columns(*[_scored(side, model) for side in sides])
     values = dr.long_values(columns, *wide).persist()
     both = values.select("side").distinct().count() == 2
     results = dr.column_tests(values) if both else []

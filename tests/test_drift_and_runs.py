@@ -110,3 +110,12 @@ def test_wasserstein_and_ks_statistics(spark):
     r = drift.cdf_statistics(values).first()
     assert r["area"] == pytest.approx(1.0)
     assert r["ks"] == pytest.approx(0.25)
+
+
+def test_scored_sides_are_compared_without_a_join(spark):
+    side = spark.createDataFrame([(1, "good", "POSITIF", "POSITIF", 0.9), (2, "bad one", "NEGATIF", "POSITIF", 0.8)],
+                                 "review_id LONG, text STRING, label STRING, prediction STRING, confidence DOUBLE")
+    columns, wide, _ = drift.drift_columns(side, side)
+    assert columns == ["text_length", "word_count", "confidence", "label_code"]
+    assert sorted(map(tuple, wide.select("review_id", *columns, "prediction_code").collect())) == [(1, 4, 1, 0.9, 2, 2), (2, 7, 2, 0.8, 0, 2)]
+    assert "Join" not in wide._jdf.queryExecution().executedPlan().toString()
