@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import tfidf as tf
 from revlens.operators.evaluation import metrics_by, metrics_row
-from revlens.operators.vectorizer import TermVectorizer
+from revlens.operators.vectorizer import TermVectorizer, TermVectorizerModel
 from revlens.plans import drift, lifecycle, prepare, runs, scoring
 
 
@@ -136,3 +136,13 @@ def test_term_shares(spark):
     assert got == {"good": (1, 0, -.333), "pump": (2, 0, -.667), "bad": (1, 1, .667), "good pump": (1, 0, -.333),
                    "pump good": (1, 0, -.333), "bad pump": (1, 0, -.333), "bad bad": (0, 1, 1.0)}
     assert {r["gap"] for r in drift.term_shares(old.limit(0), new).collect()} == {1.0}
+
+
+def test_texts_become_vectors_in_one_step(spark):
+    texts = spark.createDataFrame([("good pump good",), ("bad",), (None,)], "text STRING")
+    vectors = TermVectorizerModel(vocabulary=["good", "good pump"], idf=[1.0, 2.0]).transform(texts)
+    assert "UDF(" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+    first, *others = [row["features"].toArray() for row in vectors.collect()]
+    size = math.hypot(1 + math.log(2), 2)
+    assert first == pytest.approx([(1 + math.log(2)) / size, 2 / size])
+    assert all(not v.any() and len(v) == 2 for v in others)
